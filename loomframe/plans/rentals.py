@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomframe.functions import present_text
+from loomframe.operators.cells import (
+    cells_to_rows, delete_rows, filter_cells, filter_rows_by_cell, rows_to_cells, upsert_cells,
+)
 from loomframe.operators.relational import share_of_total, top_k
 from loomframe.operators.stats import (
     describe_values, normal_cdf, normal_quantile, pearson, quantile_columns,
 )
-from loomframe.sources import read_table
+from loomframe.session import ship_package
+from loomframe.sources import read_table, save_table
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,6 +233,7 @@ NORMAL_BANDS = [("<50", None, 50.0), ("50-100", 50.0, 100.0), ("100-200", 100.0,
 
 def room_price_normal_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected (normal fit) against observed share of prices per band and room type."""
+    ship_package(spark)
     d = listings(spark, data_dir).where(F.col("price").isNotNull())
     bands = F.array(*[F.struct(F.lit(n).alias("band"), F.lit(lo).cast("double").alias("lo"),
                                F.lit(hi).cast("double").alias("hi")) for n, lo, hi in NORMAL_BANDS])
@@ -480,3 +485,68 @@ SELECT a.hood AS neighbourhood, mean_price, licensed_share, reviews_2025, mean_m
 FROM a JOIN r USING (hood)
 WHERE mean_price IS NOT NULL AND licensed_share IS NOT NULL AND mean_minimum_nights IS NOT NULL
 """
+
+
+# Cell layout of a listing: (family, qualifier, source column).
+LISTING_CELLS = [
+    ("info", "name", "name"), ("info", "neighbourhood", "neighbourhood"), ("info", "room_type", "room_type"),
+    ("info", "license", "license"),
+    ("stats", "price", "price"), ("stats", "number_of_reviews", "number_of_reviews"),
+    ("stats", "availability_365", "availability_365"),
+    ("geo", "latitude", "latitude"), ("geo", "longitude", "longitude"),
+]
+
+# Typed view of the cells: (family, qualifier, output column, type).
+LISTING_VIEW = [
+    ("info", "neighbourhood", "neighbourhood", "string"), ("info", "room_type", "room_type", "string"),
+    ("stats", "price", "price", "double"), ("stats", "number_of_reviews", "number_of_reviews", "int"),
+]
+
+
+def listing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listings as version-1 cells keyed by listing_id text."""
+    return rows_to_cells(listings(spark, data_dir), "listing_id", LISTING_CELLS)
+
+
+def listing_cells_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk-load listings into a sparse cell table (null cells skipped) and write it."""
+    return save_table(listing_cells(spark, data_dir), "rentals", "listing_cells")
+
+
+def listing_cells_row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of listings whose price is under 100 and review count above 10, as numbers;
+    a listing lacking either cell fails."""
+    return filter_rows_by_cell(listing_cells(spark, data_dir),
+                               [("stats", "price", "<", 100.0), ("stats", "number_of_reviews", ">", 10.0)])
+
+
+def listing_cells_value_search(spark: SparkSession, data_dir: str, text: str = "room") -> DataFrame:
+    """Cells whose value contains ``text`` exactly ('exact') or ignoring case ('nocase')."""
+    cells = listing_cells(spark, data_dir)
+    exact = filter_cells(cells, text, False).select(F.lit("exact").alias("mode"), "*")
+    nocase = filter_cells(cells, text, True).select(F.lit("nocase").alias("mode"), "*")
+    return exact.unionByName(nocase).select("mode", "row_key", "family", "qualifier", "value")
+
+
+def current_listing_view(cells: DataFrame, puts: DataFrame, deleted_keys: DataFrame) -> DataFrame:
+    """Apply later writes (latest version wins) and row deletions, then the typed listing view."""
+    current = delete_rows(upsert_cells(cells, puts), deleted_keys)
+    view = cells_to_rows(current, LISTING_VIEW)
+    return view.select(F.col("row_key").try_cast("bigint").alias("listing_id"), *[c for _, _, c, _ in LISTING_VIEW])
+
+
+_CELLS = f"""(SELECT CAST(listing_id AS VARCHAR) AS row_key, f.family, f.qualifier, f.value, CAST(1 AS BIGINT) AS version
+FROM {_DL} l, LATERAL (VALUES ('info', 'name', l.name), ('info', 'neighbourhood', l.neighbourhood),
+  ('info', 'room_type', l.room_type), ('info', 'license', l.license),
+  ('stats', 'price', CAST(l.price AS VARCHAR)), ('stats', 'number_of_reviews', CAST(l.number_of_reviews AS VARCHAR)),
+  ('stats', 'availability_365', CAST(l.availability_365 AS VARCHAR)),
+  ('geo', 'latitude', CAST(l.latitude AS VARCHAR)), ('geo', 'longitude', CAST(l.longitude AS VARCHAR))) f(family, qualifier, value)
+WHERE f.value IS NOT NULL AND f.value <> '')"""
+
+LISTING_CELLS_ROW_FILTER_SQL = f"""
+WITH c AS {_CELLS},
+ok AS (SELECT row_key FROM c GROUP BY row_key
+  HAVING coalesce(bool_or(family = 'stats' AND qualifier = 'price' AND TRY_CAST(value AS DOUBLE) < 100), false)
+     AND coalesce(bool_or(family = 'stats' AND qualifier = 'number_of_reviews' AND TRY_CAST(value AS DOUBLE) > 10), false))
+SELECT c.* FROM c JOIN ok USING (row_key)
+"""

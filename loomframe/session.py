@@ -78,3 +78,25 @@ def output_location(spark: SparkSession, *parts: str) -> str:
 def fresh_location(spark: SparkSession, *parts: str) -> str:
     """A not-yet-existing run-specific path under :func:`output_location`."""
     return output_location(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs with pandas UDFs or ``mapInPandas`` reference functions of this package; the package
+    is zipped on the driver and distributed with ``addPyFile``, which puts it on every
+    executor's Python path, as spark-submit --py-files would.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="loomframe-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "loomframe"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
