@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loomframe.functions import nan_to_null
 from loomframe.operators.ordering import global_rank
 from loomframe.operators.stats import pearson, quantile_columns
+from loomframe.session import cut_lineage
 from loomframe.sources import read_table
 
 POLLUTANTS = ["so2", "no", "no2"]
@@ -294,3 +295,149 @@ SELECT CAST(level AS DOUBLE) AS level, count(*) AS flagged, count(*) / max(n) AS
   max(no2) AS max_no2, avg(no2) AS mean_no2
 FROM l JOIN r ON r.rk <= ceil(level * r.n) GROUP BY level
 """
+
+
+def air_line_raster(spark: SparkSession, data_dir: str, width: int = 1500, height: int = 600) -> DataFrame:
+    """Pixels crossed by consecutive NO and NO2 samples of every station on one shared canvas.
+
+    Time maps to x and concentration to y over the extent shared by all stations and both
+    series. Each segment between consecutive non-null samples of a station is drawn with a
+    DDA walk (one point per pixel step). Returns series, px, py and segments (distinct
+    segments crossing the pixel).
+    """
+    s = hourly_series(spark, data_dir)
+    long = s.select("station", "reading_ts", F.inline(F.array(
+        F.struct(F.lit("no").alias("series"), F.col("no").alias("y")),
+        F.struct(F.lit("no2").alias("series"), F.col("no2").alias("y"))))).where(F.col("y").isNotNull())
+    t = F.unix_micros(F.col("reading_ts").cast("timestamp")) / 1e6
+    long = long.withColumn("t", t)
+    ext = long.agg(F.min("t").alias("t0"), F.max("t").alias("t1"), F.min("y").alias("y0"), F.max("y").alias("y1")).first()
+    if ext["t0"] is None:
+        return spark.createDataFrame([], "series string, px int, py int, segments bigint")
+
+    def scale(c, lo, hi, n):
+        if hi == lo:
+            return F.lit(0.0)
+        return (F.col(c) - F.lit(lo)) / F.lit(hi - lo) * (n - 1)
+
+    pts = long.select("station", "series", "reading_ts", scale("t", ext["t0"], ext["t1"], width).alias("x"),
+                      scale("y", ext["y0"], ext["y1"], height).alias("yy"))
+    w = Window.partitionBy("station", "series").orderBy("reading_ts")
+    seg = (pts.withColumn("x1", F.lead("x").over(w)).withColumn("y1", F.lead("yy").over(w))
+           .where(F.col("x1").isNotNull())
+           .withColumn("steps", F.greatest(F.ceil(F.abs(F.col("x1") - F.col("x"))), F.ceil(F.abs(F.col("y1") - F.col("yy"))), F.lit(1))))
+    walk = seg.select("station", "series", "reading_ts", "x", "yy", "x1", "y1", "steps",
+                      F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("steps").cast("bigint"))).alias("i"))
+    frac = F.col("i") / F.col("steps")
+    pix = walk.select("series", "station", "reading_ts",
+                      F.round(F.col("x") + (F.col("x1") - F.col("x")) * frac).cast("int").alias("px"),
+                      F.round(F.col("yy") + (F.col("y1") - F.col("yy")) * frac).cast("int").alias("py")).distinct()
+    return pix.groupBy("series", "px", "py").agg(F.count(F.lit(1)).alias("segments"))
+
+
+def _fit_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    s = hourly_series(spark, data_dir).where(F.col("no").isNotNull() & F.col("no2").isNotNull())
+    even = F.hour("reading_ts") % 2 == 0
+    return s.where(even).select("no", "no2"), s.where(~even).select("no", "no2")
+
+
+def regression_errors(pred: DataFrame, y: str = "no2", p: str = "prediction") -> tuple[float, float, float, float]:
+    """Test MSE, RMSE, MAE and R^2 in one aggregation."""
+    r = pred.agg(F.avg(F.pow(F.col(y) - F.col(p), 2)).alias("mse"), F.avg(F.abs(F.col(y) - F.col(p))).alias("mae"),
+                 F.var_pop(y).alias("v")).first()
+    mse = float(r["mse"])
+    r2 = 1 - mse / r["v"] if r["v"] else None
+    return mse, math.sqrt(mse), float(r["mae"]), r2
+
+
+def epsilon_svr_line(train: DataFrame, x: str, y: str, epsilon: float, iterations: int = 120,
+                     reg: float = 1e-4) -> tuple[float, float]:
+    """Linear epsilon-insensitive regression in primal form by full-batch subgradient descent.
+
+    x is standardised with training moments; each iteration is one aggregation of the
+    subgradient over all rows. Returns (slope, intercept) in original units.
+    """
+    m = train.agg(F.avg(x).alias("m"), F.stddev_pop(x).alias("s"), F.avg(y).alias("my"), F.stddev_pop(y).alias("sy")).first()
+    sx = m["s"] or 1.0
+    data = cut_lineage(train.select(((F.col(x) - m["m"]) / sx).alias("z"), F.col(y).alias("t")))
+    w, b = 0.0, float(m["my"])
+    step0 = max(float(m["sy"] or 1.0), 1.0)
+    for it in range(1, iterations + 1):
+        res = F.col("t") - (F.lit(w) * F.col("z") + F.lit(b))
+        g = F.when(res > epsilon, F.lit(-1.0)).when(res < -epsilon, F.lit(1.0)).otherwise(F.lit(0.0))
+        r = data.agg(F.avg(g * F.col("z")).alias("gw"), F.avg(g).alias("gb")).first()
+        lr = step0 / math.sqrt(it)
+        w -= lr * (r["gw"] + reg * w)
+        b -= lr * r["gb"]
+    return w / sx, b - w * m["m"] / sx
+
+
+def air_nonlinear_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polynomial (degrees 2 to 6), tree (depths 1, 3, 10) and epsilon-insensitive linear fits of
+    NO2 on NO, trained on even hours and compared by test error on odd hours."""
+    from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+    train, test = _fit_rows(spark, data_dir)
+    train, test = cut_lineage(train), cut_lineage(test)
+    lo_hi = train.agg(F.min("no"), F.max("no")).first()
+    lo, hi = lo_hi[0], lo_hi[1]
+    span = (hi - lo) or 1.0
+
+    def feats(df):
+        scaled = df.withColumn("u", (F.col("no") - F.lit(lo)) / F.lit(span))
+        return VectorAssembler(inputCols=["u"], outputCol="x").transform(scaled)
+
+    tr, te = feats(train), feats(test)
+    rows = []
+    for deg in range(2, 7):
+        pe = PolynomialExpansion(degree=deg, inputCol="x", outputCol="px")
+        model = LinearRegression(featuresCol="px", labelCol="no2", solver="normal", regParam=0.0).fit(pe.transform(tr))
+        rows.append((f"poly_{deg}", *regression_errors(model.transform(pe.transform(te)))))
+    for depth in (1, 3, 10):
+        model = DecisionTreeRegressor(featuresCol="x", labelCol="no2", maxDepth=depth, seed=42).fit(tr)
+        rows.append((f"tree_{depth}", *regression_errors(model.transform(te))))
+    slope, intercept = epsilon_svr_line(train, "no", "no2", 1.0)
+    rows.append(("svr", *regression_errors(test.withColumn("prediction", F.lit(intercept) + F.lit(slope) * F.col("no")))))
+    return spark.createDataFrame(rows, "model string, mse double, rmse double, mae double, r2 double")
+
+
+ROBUST_TARGETS = [0.25, 0.5, 0.75]
+
+
+def air_robust_fit(spark: SparkSession, data_dir: str, trials: int = 200, seed: int = 42) -> DataFrame:
+    """Consensus-sampling line of NO2 on NO that ignores gross outliers.
+
+    Candidate lines come from disjoint pairs of rows in a hashed order (2 x trials rows, model
+    sized). For each target inlier share p the candidate whose p-quantile of absolute residuals
+    is smallest wins (all candidates are scored in one pass with mergeable quantile summaries);
+    that quantile is the tuned threshold, and the line is refitted by least squares on the rows
+    within it. Also reports the plain least-squares line for comparison.
+    """
+    s = hourly_series(spark, data_dir).where(F.col("no").isNotNull() & F.col("no2").isNotNull()).select(
+        "station", "reading_ts", "no", "no2")
+    s = cut_lineage(s)
+    n = s.count()
+    picks = (s.withColumn("_h", F.xxhash64(F.lit(seed), "station", "reading_ts"))
+             .orderBy("_h", "station", "reading_ts").limit(2 * trials).collect())
+    cands = []
+    for i in range(0, len(picks) - 1, 2):
+        (x1, y1), (x2, y2) = (picks[i]["no"], picks[i]["no2"]), (picks[i + 1]["no"], picks[i + 1]["no2"])
+        if x1 != x2:
+            slope = (y2 - y1) / (x2 - x1)
+            cands.append((len(cands), slope, y1 - slope * x1))
+    ols = s.agg(F.regr_slope("no2", "no").alias("b"), F.regr_intercept("no2", "no").alias("a")).first()
+    out = []
+    if cands:
+        lines = F.array(*[F.struct(F.lit(c).alias("c"), F.lit(b).alias("b"), F.lit(a).alias("a")) for c, b, a in cands])
+        res = s.select("no", "no2", F.inline(lines)).withColumn("r", F.abs(F.col("no2") - F.col("a") - F.col("b") * F.col("no")))
+        qs = res.groupBy("c").agg(F.percentile_approx("r", ROBUST_TARGETS, 10000).alias("q")).collect()
+        for i, p in enumerate(ROBUST_TARGETS):
+            best_c, thr = min(((r["c"], r["q"][i]) for r in qs), key=lambda t: (t[1], t[0]))
+            _, b, a = cands[best_c]
+            inl = s.where(F.abs(F.col("no2") - F.lit(a) - F.lit(b) * F.col("no")) <= F.lit(thr))
+            fit = inl.agg(F.count(F.lit(1)).alias("k"), F.regr_slope("no2", "no").alias("b"),
+                          F.regr_intercept("no2", "no").alias("a")).first()
+            out.append((p, float(thr), int(fit["k"]), fit["k"] / n, fit["b"], fit["a"], len(cands)))
+    out.append((None, None, n, 1.0, ols["b"], ols["a"], 0))
+    return spark.createDataFrame(out, "target_share double, threshold double, inliers bigint, inlier_share double, "
+                                      "slope double, intercept double, candidates int")

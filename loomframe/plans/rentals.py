@@ -18,7 +18,8 @@ from loomframe.operators.relational import share_of_total, top_k
 from loomframe.operators.stats import (
     describe_values, normal_cdf, normal_quantile, pearson, quantile_columns,
 )
-from loomframe.session import ship_package
+from loomframe.functions import unit_hash
+from loomframe.session import cut_lineage, ship_package
 from loomframe.sources import read_table, save_table
 
 
@@ -550,3 +551,91 @@ ok AS (SELECT row_key FROM c GROUP BY row_key
      AND coalesce(bool_or(family = 'stats' AND qualifier = 'number_of_reviews' AND TRY_CAST(value AS DOUBLE) > 10), false))
 SELECT c.* FROM c JOIN ok USING (row_key)
 """
+
+
+def kmeans_assign(df: DataFrame, features: list[str], k: int, seed: int = 42, max_polish: int = 50) -> tuple[DataFrame, list]:
+    """k-means with MLlib, then Lloyd steps until the assignment is stable, so every point is
+    nearest (squared Euclidean) to the mean of its own cluster. Returns (rows with ``cluster``,
+    centroids). Centroids are model-sized; each step is one distributed aggregation."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+    data = cut_lineage(VectorAssembler(inputCols=features, outputCol="features").transform(df))
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=100).fit(data)
+    centres = [list(map(float, c)) for c in model.clusterCenters()]
+
+    def nearest(cs):
+        dists = [sum((F.col(f) - F.lit(c[i])) ** 2 for i, f in enumerate(features)) for c in cs]
+        best = F.struct(dists[0].alias("d"), F.lit(0).alias("i"))
+        for j, d in enumerate(dists[1:], start=1):
+            cand = F.struct(d.alias("d"), F.lit(j).alias("i"))
+            best = F.when(cand["d"] < best["d"], cand).otherwise(best)
+        return best["i"]
+
+    assigned = cut_lineage(data.withColumn("cluster", nearest(centres)))
+    for _ in range(max_polish):
+        means = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features]).collect()
+        by_id = {r["cluster"]: [r[f] for f in features] for r in means}
+        new_centres = [by_id.get(j, centres[j]) for j in range(len(centres))]
+        moved = assigned.withColumn("_new", nearest(new_centres))
+        changed = moved.where(F.col("_new") != F.col("cluster")).limit(1).count()
+        centres = new_centres
+        if not changed:
+            break
+        assigned = cut_lineage(moved.withColumn("cluster", F.col("_new")).drop("_new"))
+    return assigned, centres
+
+
+def listing_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three clusters of listings on standardised latitude, longitude and price, with the
+    silhouette (squared Euclidean) and inertia of the returned assignment on every row."""
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from loomframe.operators.models import standardize_columns
+    d = listings(spark, data_dir).where(F.col("price").isNotNull())
+    cols = ["latitude", "longitude", "price"]
+    z, _ = standardize_columns(d, cols)
+    feats = [f"z_{c}" for c in cols]
+    assigned, centres = kmeans_assign(z.select("listing_id", *feats), feats, 3)
+    sil = ClusteringEvaluator(featuresCol="features", predictionCol="cluster",
+                              distanceMeasure="squaredEuclidean").evaluate(assigned)
+    table = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
+    sq = sum((F.col(f) - F.element_at(F.element_at(table, F.col("cluster") + 1), i + 1)) ** 2 for i, f in enumerate(feats))
+    inertia = assigned.agg(F.sum(sq)).first()[0]
+    return assigned.select("listing_id", F.col("cluster").cast("int").alias("cluster"),
+                           F.lit(float(sil)).alias("silhouette"), F.lit(float(inertia)).alias("inertia"))
+
+
+def weighted_resample(spark: SparkSession, data_dir: str, seed: int = 42, bucket_rows: int = 200_000) -> DataFrame:
+    """A bootstrap of n draws with replacement, each listing drawn with probability w / sum(w),
+    w = number_of_reviews + 1. Returns listing_id and copies (times drawn).
+
+    Listings are hashed into buckets; the n draws are split over buckets by one multinomial
+    draw on the bucket totals (model-sized, on the driver); inside a bucket each draw is a
+    hashed uniform point in the bucket's cumulative weight range, matched to the listing whose
+    interval holds it through an equi-join on cells at least as wide as any weight.
+    """
+    import math as _math
+    import numpy as np
+    d = listings(spark, data_dir).select("listing_id", (F.col("number_of_reviews") + 1).cast("double").alias("w"))
+    n = d.count()
+    if n == 0:
+        return spark.createDataFrame([], "listing_id bigint, copies bigint")
+    buckets = max(1, _math.ceil(n / bucket_rows))
+    d = d.withColumn("b", F.pmod(F.xxhash64(F.lit(seed), "listing_id"), F.lit(buckets)))
+    stats = {r["b"]: (r["tw"], r["mw"]) for r in d.groupBy("b").agg(F.sum("w").alias("tw"), F.max("w").alias("mw")).collect()}
+    ids = sorted(stats)
+    totals = np.array([stats[b][0] for b in ids])
+    draws = np.random.default_rng(seed).multinomial(n, totals / totals.sum())
+    plan = spark.createDataFrame([(int(b), int(k), float(stats[b][0]), float(stats[b][1])) for b, k in zip(ids, draws)],
+                                 "b bigint, k bigint, tw double, mw double")
+    from loomframe.operators.ordering import running_sums
+    cum = running_sums(d, ["b"], ["listing_id"], ["w"]).withColumn("lo", F.col("w_cum") - F.col("w"))
+    cum = cum.join(F.broadcast(plan.select("b", "mw")), "b")
+    cells = cum.select("b", "listing_id", "lo", F.col("w_cum").alias("hi"),
+                       F.explode(F.array_distinct(F.array(F.floor(F.col("lo") / F.col("mw")),
+                                                          F.floor(F.col("w_cum") / F.col("mw"))))).alias("cell"))
+    pts = (plan.where(F.col("k") > 0)
+           .select("b", "tw", "mw", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("k"))).alias("j"))
+           .withColumn("u", unit_hash(seed, "b", "j") * F.col("tw"))
+           .withColumn("cell", F.floor(F.col("u") / F.col("mw"))))
+    hit = pts.join(cells, ["b", "cell"]).where((F.col("u") >= F.col("lo")) & (F.col("u") < F.col("hi")))
+    return hit.groupBy("listing_id").agg(F.count(F.lit(1)).alias("copies"))
