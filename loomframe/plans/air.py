@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomframe.functions import nan_to_null
+from loomframe.operators.anomaly import isolation_flags
 from loomframe.operators.ordering import global_rank
 from loomframe.operators.stats import pearson, quantile_columns
 from loomframe.session import cut_lineage
@@ -441,3 +442,13 @@ def air_robust_fit(spark: SparkSession, data_dir: str, trials: int = 200, seed:
     out.append((None, None, n, 1.0, ols["b"], ols["a"], 0))
     return spark.createDataFrame(out, "target_share double, threshold double, inliers bigint, inlier_share double, "
                                       "slope double, intercept double, candidates int")
+
+
+def air_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most isolated 1% of hourly NO2 readings per station by an isolation forest on
+    (hour of year, NO2): label -1 for flagged readings, 1 otherwise."""
+    s = hourly_series(spark, data_dir).where(F.col("no2").isNotNull())
+    hour = (F.dayofyear("reading_ts") - 1) * 24 + F.hour("reading_ts")
+    feats = s.select("station", "reading_ts", "no2", hour.cast("double").alias("hour_of_year"))
+    flagged = isolation_flags(feats, "station", "reading_ts", ["hour_of_year", "no2"])
+    return flagged.select("station", "reading_ts", "no2", "label")

@@ -19,6 +19,7 @@ from loomframe.operators.stats import (
     describe_values, normal_cdf, normal_quantile, pearson, quantile_columns,
 )
 from loomframe.functions import unit_hash
+from loomframe.operators.density import dbscan
 from loomframe.session import cut_lineage, ship_package
 from loomframe.sources import read_table, save_table
 
@@ -639,3 +640,9 @@ def weighted_resample(spark: SparkSession, data_dir: str, seed: int = 42, bucket
            .withColumn("cell", F.floor(F.col("u") / F.col("mw"))))
     hit = pts.join(cells, ["b", "cell"]).where((F.col("u") >= F.col("lo")) & (F.col("u") < F.col("hi")))
     return hit.groupBy("listing_id").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def listing_density_clusters(spark: SparkSession, data_dir: str, eps: float = 0.002, min_samples: int = 10) -> DataFrame:
+    """DBSCAN over listing coordinates in degrees (eps 0.002, 10 points), noise as -1, with sizes."""
+    pts = listings(spark, data_dir).select("listing_id", "latitude", "longitude")
+    return dbscan(pts, "listing_id", "latitude", "longitude", eps, min_samples)

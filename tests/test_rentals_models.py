@@ -40,3 +40,47 @@ def test_listing_kmeans_laws(spark, sf_small):
     own = dist[np.arange(len(m)), m.cluster.map({c: i for i, c in enumerate(centres.index)}).to_numpy()]
     assert np.all(own <= dist.min(axis=1) + 1e-9)
     assert math.isclose(float(own.sum()), float(m.inertia.iloc[0]), rel_tol=1e-6)
+
+
+def _dbscan_reference(d, eps=0.002, min_samples=10):
+    ids = d.listing_id.to_numpy()
+    xy = d[["latitude", "longitude"]].to_numpy()
+    dist = np.sqrt(((xy[:, None, :] - xy[None, :, :]) ** 2).sum(axis=2))
+    near = dist <= eps
+    core = near.sum(axis=1) >= min_samples
+    label = {}
+    for i in np.argsort(ids):
+        if not core[i] or i in label:
+            continue
+        stack, label[i] = [i], i
+        while stack:
+            j = stack.pop()
+            for k in np.nonzero(near[j] & core)[0]:
+                if k not in label:
+                    label[k] = i
+                    stack.append(k)
+    for i in range(len(ids)):
+        if not core[i]:
+            cand = [k for k in np.nonzero(near[i] & core)[0]]
+            if cand:
+                best = min(cand, key=lambda k: (dist[i, k], ids[k]))
+                label[i] = label[best]
+    groups = {}
+    for i, root in label.items():
+        groups.setdefault(root, []).append(ids[i])
+    order = sorted(groups.values(), key=min)
+    out = {}
+    for c, members in enumerate(order):
+        for m in members:
+            out[m] = (c, len(members))
+    noise = [x for x in ids if x not in out]
+    for x in noise:
+        out[x] = (-1, len(noise))
+    return out
+
+
+def test_density_clusters_match_brute_force(spark, sf_small):
+    d = _distinct(sf_small)
+    exp = _dbscan_reference(d)
+    got = {r.listing_id: (r.cluster, r.size) for r in rentals.listing_density_clusters(spark, sf_small).collect()}
+    assert got == exp
