@@ -71,13 +71,12 @@ def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_gaps(df: DataFrame, cols: list[str], keys: list[str], order: str) -> DataFrame:
     """Forward fill (last non-null at or before) and backward fill (next non-null at or after)."""
-    fwd = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    bwd = Window.partitionBy(*keys).orderBy(order).rowsBetween(0, Window.unboundedFollowing)
-    new = {}
-    for c in cols:
-        new[f"{c}_ffill"] = F.last(c, ignorenulls=True).over(fwd)
-        new[f"{c}_bfill"] = F.first(c, ignorenulls=True).over(bwd)
-    return df.withColumns(new)
+    # both fills use a growing frame (start of partition to current row), which Spark evaluates
+    # incrementally; a frame reaching to the end of the partition would be re-scanned per row
+    fwd = Window.partitionBy(*keys).orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, 0)
+    bwd = Window.partitionBy(*keys).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    filled = df.withColumns({f"{c}_ffill": F.last(c, ignorenulls=True).over(fwd) for c in cols})
+    return filled.withColumns({f"{c}_bfill": F.last(c, ignorenulls=True).over(bwd) for c in cols})
 
 
 def air_clean_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from loomframe.sources.tables import (
     read_lines,
     read_table,
     save_table,
+    spread,
 )
 
 __all__ = [
     "ensure_database", "export_delimited", "load_partitions", "read_delimited", "read_lines",
-    "read_table", "save_table",
+    "read_table", "save_table", "spread",
 ]

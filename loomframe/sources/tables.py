@@ -73,3 +73,15 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per text line, with the file it came from."""
     return spark.read.text(path).withColumn("file", F.input_file_name())
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition when a scan yields fewer partitions than the cluster has cores.
+
+    Large inputs split into many partitions already and pass through untouched; a small file
+    with few row groups would otherwise leave most cores idle in CPU-heavy text jobs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
