@@ -71,3 +71,26 @@ def decade_label(year) -> Column:
     """Year rounded down to a multiple of ten, written like '1980s'."""
     y = _col(year)
     return F.concat((F.floor(y / 10) * 10).cast("bigint").cast("string"), F.lit("s"))
+
+
+def grouped_number(c) -> Column:
+    """Text with dots as thousands separators ('1.234' is 1234) to DOUBLE; unreadable gives NULL."""
+    return F.regexp_replace(F.trim(_col(c).cast("string")), r"\.", "").try_cast("double")
+
+
+def array_match(c, values, mode: str = "any") -> Column:
+    """Array filter: 'any' holds one of ``values``, 'all' holds every one, 'exact' equals the list."""
+    arr = _col(c)
+    lits = [F.lit(v) for v in values]
+    if mode == "exact":
+        return arr == F.array(*lits)
+    tests = [F.array_contains(arr, v) for v in lits]
+    out = tests[0]
+    for t in tests[1:]:
+        out = (out | t) if mode == "any" else (out & t)
+    return out
+
+
+def map_value(c, key) -> Column:
+    """One entry of a map column; a missing key is NULL."""
+    return F.try_element_at(_col(c), F.lit(key))

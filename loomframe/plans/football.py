@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loomframe.functions import decade_label, strict_iso_date
 from loomframe.operators.relational import first_by, top_k
-from loomframe.sources import read_table, save_table
+from loomframe.sources import read_table, run_sql, save_table
 
 DATABASE = "football"
 
@@ -253,3 +253,23 @@ FROM match_results
 UNION ALL
 SELECT 'goal_events', count(*), count(*) FILTER (WHERE ({_GOAL_DATE_SQL}) IS NULL) FROM goal_events
 """
+
+
+WORLD_CUP_SCORERS_SPARK_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, scorer) AS INT) AS rank, scorer, count(*) AS goals
+FROM goals g
+WHERE NOT g.own_goal AND g.scorer IS NOT NULL AND EXISTS (
+  SELECT 1 FROM matches m WHERE m.tournament = 'World Cup' AND m.match_date = g.goal_day
+    AND least(m.home_team, m.away_team) = least(g.home_team, g.away_team)
+    AND greatest(m.home_team, m.away_team) = greatest(g.home_team, g.away_team))
+GROUP BY scorer ORDER BY goals DESC, scorer LIMIT 10
+"""
+
+
+def world_cup_top_scorers_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The World Cup leaderboard stated in Spark SQL over views bound for this call."""
+    goals = read_goals(spark, data_dir).withColumn("goal_day", strict_iso_date("goal_date"))
+    return run_sql(spark, WORLD_CUP_SCORERS_SPARK_SQL, goals=goals, matches=read_matches(spark, data_dir))
+
+
+WORLD_CUP_TOP_SCORERS_SQL_SQL = WORLD_CUP_TOP_SCORERS_SQL

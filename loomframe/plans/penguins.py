@@ -428,3 +428,32 @@ def penguin_boosted_trees(spark: SparkSession, data_dir: str, rounds: int = 20)
         acc = te_votes.agg(F.avg((best.cast("double") == F.col("label_idx")).cast("double"))).first()[0] or 0.0
         out.append((r, float(e), alpha, float(acc)))
     return spark.createDataFrame(out, "round int, error double, vote_weight double, test_accuracy double")
+
+
+CATEGORICAL_FEATURES = ["island", "sex"]
+
+
+def penguin_categorical_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categorical naive Bayes on island and sex with add-one smoothing of priors and
+    conditionals; trained on sample_id not divisible by 5, predicting the rest (ties to the
+    smaller species). Unseen values get count 0 + 1."""
+    c = clean(spark, data_dir)
+    train, test = c.where(F.col("sample_id") % 5 != 0), c.where(F.col("sample_id") % 5 == 0)
+    long = train.select("species", F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"))
+                                                      for f in CATEGORICAL_FEATURES])))
+    n_c = train.groupBy("species").agg(F.count(F.lit(1)).alias("n_c"))
+    n, k = train.count(), n_c.count()
+    n_v = long.groupBy("feature").agg(F.count_distinct("value").alias("n_v"))
+    cond = long.groupBy("feature", "value", "species").agg(F.count(F.lit(1)).alias("n_cv"))
+    # the class list (species, prior, count) is model-sized and expanded beside every test row
+    classes = [(r["species"], math.log((r["n_c"] + 1) / (n + k)), r["n_c"]) for r in n_c.collect()]
+    per_class = F.array(*[F.struct(F.lit(sp).alias("species"), F.lit(pr).alias("prior"), F.lit(nc).alias("n_c"))
+                          for sp, pr, nc in classes])
+    rows = test.select("sample_id", F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"))
+                                                       for f in CATEGORICAL_FEATURES])))
+    grid = rows.select("*", F.inline(per_class))
+    scored = (grid.join(n_v, "feature").join(cond, ["feature", "value", "species"], "left")
+              .groupBy("sample_id", "species", "prior")
+              .agg(F.sum(F.log((F.coalesce("n_cv", F.lit(0)) + 1) / (F.col("n_c") + F.col("n_v")))).alias("ll")))
+    best = scored.groupBy("sample_id").agg(first_by("species", -(F.col("prior") + F.col("ll")), F.col("species")).alias("predicted"))
+    return test.select("sample_id", "species").join(best, "sample_id")

@@ -85,3 +85,21 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def run_sql(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Bind each DataFrame to a temporary view under its keyword name, then run ``sql``.
+
+    Views are bound on every call, so a name always means the frame passed now.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def read_inferred(spark: SparkSession, path: str, null_value: str = "", sep: str = ",") -> DataFrame:
+    """CSV with a header and inferred types (plain or compressed, codec from the suffix), padded
+    fields trimmed and ``null_value`` read as NULL."""
+    return (spark.read.option("header", True).option("inferSchema", True).option("sep", sep)
+            .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
+            .option("nullValue", null_value).csv(path))
