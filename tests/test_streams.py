@@ -56,3 +56,17 @@ def test_reject_reasons_follow_check_order(spark):
     got = {r.msg_offset: (r.reason or "accepted", r.epoch) for r in S.ingest(df).collect()}
     assert {k: v[0] for k, v in got.items()} == {r[1]: r[4] for r in rows}
     assert got[1][1] == 1738390050 and got[10][1] == 1735689601
+
+
+def test_approx_quantiles_within_one_percent_rank(spark, sf_tiny):
+    import bisect
+    temps = {}
+    for r in SN.accepted_readings(SN.distinct_records(spark, sf_tiny)).select("device", "temperature").collect():
+        temps.setdefault(r.device, []).append(r.temperature)
+    for r in SN.sensor_temperature_quantiles_approx(spark, sf_tiny).collect():
+        vals = sorted(temps[r.device])
+        n = len(vals)
+        assert r.n == n and r.q in vals
+        target = max(1, -(-int(round(r.p * n * 1e9)) // int(1e9)))
+        lo, hi = bisect.bisect_left(vals, r.q) + 1, bisect.bisect_right(vals, r.q)
+        assert min(abs(k - target) for k in range(lo, hi + 1)) <= 0.01 * n + 1e-9
