@@ -451,3 +451,12 @@ def air_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = s.select("station", "reading_ts", "no2", hour.cast("double").alias("hour_of_year"))
     flagged = isolation_flags(feats, "station", "reading_ts", ["hour_of_year", "no2"])
     return flagged.select("station", "reading_ts", "no2", "label")
+
+
+AIR_DENSITY_CURVE_SQL = f"""
+WITH c AS (SELECT no2 AS v FROM {_CLEAN} WHERE no2 IS NOT NULL),
+s AS (SELECT count(*) AS n, stddev_samp(v) AS sd, min(v) AS a, max(v) AS b FROM c),
+g AS (SELECT CAST(i AS INT) AS i, a + i * (b - a) / 199 AS x, n, sd * pow(n, -0.2) AS h FROM s, range(200) t(i))
+SELECT g.i, g.x, sum(exp(-0.5 * ((g.x - c.v) / g.h) ^ 2)) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM g, c GROUP BY g.i, g.x, g.n, g.h
+"""

@@ -457,3 +457,44 @@ def penguin_categorical_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
               .agg(F.sum(F.log((F.coalesce("n_cv", F.lit(0)) + 1) / (F.col("n_c") + F.col("n_v")))).alias("ll")))
     best = scored.groupBy("sample_id").agg(first_by("species", -(F.col("prior") + F.col("ll")), F.col("species")).alias("predicted"))
     return test.select("sample_id", "species").join(best, "sample_id")
+
+
+_CLEAN_SQL = """(SELECT sample_id, species, island, sex,
+  TRY_CAST(trim(culmen_length_mm) AS DOUBLE) AS culmen_length_mm, TRY_CAST(trim(culmen_depth_mm) AS DOUBLE) AS culmen_depth_mm,
+  TRY_CAST(trim(flipper_length_mm) AS DOUBLE) AS flipper_length_mm, TRY_CAST(trim(body_mass_g) AS DOUBLE) AS body_mass_g
+  FROM penguin_samples
+  WHERE sample_id IS NOT NULL
+    AND coalesce(species NOT IN ('', 'NA', 'null'), false) AND coalesce(island NOT IN ('', 'NA', 'null'), false)
+    AND coalesce(sex NOT IN ('', 'NA', 'null'), false)
+    AND coalesce(culmen_length_mm NOT IN ('', 'NA', 'null'), false) AND coalesce(culmen_depth_mm NOT IN ('', 'NA', 'null'), false)
+    AND coalesce(flipper_length_mm NOT IN ('', 'NA', 'null'), false) AND coalesce(body_mass_g NOT IN ('', 'NA', 'null'), false)
+    AND TRY_CAST(trim(culmen_length_mm) AS DOUBLE) IS NOT NULL AND TRY_CAST(trim(culmen_depth_mm) AS DOUBLE) IS NOT NULL
+    AND TRY_CAST(trim(flipper_length_mm) AS DOUBLE) IS NOT NULL AND TRY_CAST(trim(body_mass_g) AS DOUBLE) IS NOT NULL
+    AND NOT isnan(TRY_CAST(trim(culmen_length_mm) AS DOUBLE)) AND NOT isnan(TRY_CAST(trim(culmen_depth_mm) AS DOUBLE))
+    AND NOT isnan(TRY_CAST(trim(flipper_length_mm) AS DOUBLE)) AND NOT isnan(TRY_CAST(trim(body_mass_g) AS DOUBLE)))"""
+
+PENGUIN_CLEAN_PROFILE_SQL = f"""
+SELECT r.species, count(*) AS raw, coalesce(max(c.n), 0) AS clean
+FROM penguin_samples r LEFT JOIN (SELECT species, count(*) AS n FROM {_CLEAN_SQL} GROUP BY species) c USING (species)
+GROUP BY r.species
+"""
+
+PENGUIN_STANDARDIZE_SQL = f"""
+WITH c AS {_CLEAN_SQL},
+s AS (SELECT avg(culmen_length_mm) a1, stddev_samp(culmen_length_mm) s1, avg(culmen_depth_mm) a2, stddev_samp(culmen_depth_mm) s2,
+      avg(flipper_length_mm) a3, stddev_samp(flipper_length_mm) s3, avg(body_mass_g) a4, stddev_samp(body_mass_g) s4 FROM c)
+SELECT sample_id, (culmen_length_mm - a1) / s1 AS z_culmen_length_mm, (culmen_depth_mm - a2) / s2 AS z_culmen_depth_mm,
+  (flipper_length_mm - a3) / s3 AS z_flipper_length_mm, (body_mass_g - a4) / s4 AS z_body_mass_g,
+  (body_mass_g - a4) / s4 * s4 + a4 AS restored_body_mass_g
+FROM c, s
+"""
+
+PENGUIN_INFORMATION_GAIN_SQL = f"""
+WITH c AS {_CLEAN_SQL}, n AS (SELECT count(*) AS n FROM c),
+h AS (SELECT -sum(k / n * log2(k / n)) AS h FROM (SELECT count(*) AS k FROM c GROUP BY species), n),
+l AS (SELECT 'island' AS feature, island AS v, species FROM c UNION ALL SELECT 'sex', sex, species FROM c),
+cell AS (SELECT feature, v, species, count(*) AS k FROM l GROUP BY ALL),
+hv AS (SELECT feature, v, sum(k) AS nv, -sum(k / tot * log2(k / tot)) AS hc
+       FROM (SELECT *, sum(k) OVER (PARTITION BY feature, v) AS tot FROM cell) GROUP BY feature, v)
+SELECT feature, count(*) AS values, max(h.h) - sum(nv / n.n * hc) AS gain FROM hv, h, n GROUP BY feature
+"""
