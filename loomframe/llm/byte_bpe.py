@@ -242,15 +242,14 @@ def _larger(index: HashIndex, more: int) -> HashIndex:
     return out
 
 
-_coders: dict[int, ByteBPE] = {}
+_latest: list = [None, None]
 
 
-def coder(ranks: Broadcast) -> ByteBPE:
+def coder(shared: Broadcast) -> ByteBPE:
     """This worker's coder for a broadcast vocabulary; it keeps its table between tasks."""
-    if ranks._jid not in _coders:
-        _coders.clear()
-        _coders[ranks._jid] = ByteBPE(ranks.value)
-    return _coders[ranks._jid]
+    if _latest[0] is not shared.value:
+        _latest[:] = shared.value, ByteBPE(shared.value)
+    return _latest[1]
 
 
 def share_ranks(spark: SparkSession, path: str | None = None) -> Broadcast:
