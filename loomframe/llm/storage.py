@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -43,3 +43,13 @@ def numbered(df: DataFrame, within: list[str], name: str) -> DataFrame:
     for c in within:
         same &= F.col(c).eqNullSafe(F.col(f"__of_{c}"))
     return placed.join(stored(starts), same).select(*df.columns, (F.col("__row") + F.col("__shift")).alias(name))
+
+
+def crc_fold(key: str, folds: int) -> Column:
+    """The fold a row falls into by the CRC-32 of its key written as text; a null key is fold 0."""
+    return F.coalesce(F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds)), F.lit(0))
+
+
+def hashed_share(key: str, share: float | Column) -> Column:
+    """True for about ``share`` of the rows, always the same ones, by a hash of their key."""
+    return F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) < share * float(1 << 30)
