@@ -258,17 +258,23 @@ def share_ranks(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 
 def encode_texts(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """(doc_id, ids) of every document: the token ids of its whole text, none for a null or empty one."""
+    """(doc_id, ids, n_tokens, restored) of every document: the token ids of its whole text, none for a
+    null or empty one, and whether decoding them gives the text's bytes again."""
     ranks = share_ranks(python_ready(documents), ranks_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in blocks(batch.column(1)):
                 ids, bounds = coder(ranks).encode(data, offsets)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(offsets) - 1), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))], names=["doc_id", "ids"])
+                sizes = np.concatenate(([0], np.cumsum(coder(ranks).lengths[ids])))[bounds]
+                decoded = coder(ranks).decode(ids)
+                restored = [np.array_equal(data[a:b], decoded[c:d]) for a, b, c, d in zip(offsets[:-1], offsets[1:], sizes[:-1], sizes[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(first, len(offsets) - 1), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())),
+                    pa.array(np.diff(bounds), pa.int64()), pa.array(restored, pa.bool_())], names=["doc_id", "ids", "n_tokens", "restored"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(encode, f"doc_id {kind}, ids array<int>, n_tokens long, restored boolean")
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:

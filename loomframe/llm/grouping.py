@@ -19,15 +19,17 @@ from loomframe.llm.textarrays import text_bytes
 
 BUCKET_ROWS = 512  # rows of a bucket that one pass compares
 BLOCK_ROWS = 64  # rows of a cluster in one block
+LAST_EDGES = 10_000  # so few edges are followed to their end in one task
 
 #: For a pivot's index: which items are near it, and which are so close that they need no turn as pivot.
 Near = Callable[[int], tuple[np.ndarray, np.ndarray]]
 
 
-def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of rows that agree in the first ``keys`` columns: (key, nodes, payload bytes, payload offsets).
+def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple]:
+    """Runs of rows that agree in the first ``keys`` columns: (key, nodes, payload bytes, payload offsets,
+    further columns).
 
-    Rows come sorted by key: ``keys`` columns of integers, then a node and a binary payload.
+    Rows come sorted by key: ``keys`` columns of integers, then a node, a binary payload, and numbers.
     """
     rest: pa.RecordBatch | None = None
     for batch in batches:
@@ -49,9 +51,10 @@ def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[np.nd
 def _split(batch: pa.RecordBatch, of: np.ndarray, cuts: np.ndarray, keys: int) -> Iterator[tuple]:
     nodes = batch.column(keys).to_numpy()
     data, offsets = text_bytes(batch.column(keys + 1))
+    further = [batch.column(i).to_numpy() for i in range(keys + 2, batch.num_columns)]
     bounds = [0, *cuts.tolist(), len(nodes)]
     for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-        yield of[a], nodes[a:b], data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
+        yield of[a], nodes[a:b], data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], [c[a:b] for c in further]
 
 
 def connected(linked: np.ndarray) -> np.ndarray:
@@ -95,7 +98,7 @@ def loose_clusters(members: DataFrame, sketches: DataFrame, compare: Callable[[n
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
-        for key, nodes, data, offsets in groups(batches, 3):
+        for key, nodes, data, _, _ in groups(batches, 3):
             parent, pivots = _pivot_groups(len(nodes), compare(data.reshape(len(nodes), -1)))
             told = (parent != np.arange(len(nodes))) | (pivots & (key[1] > 1))
             out.append((np.full(told.sum(), key[0]), np.full(told.sum(), key[1]), nodes[told], nodes[parent[told]], pivots[told]))
@@ -121,16 +124,16 @@ def _edges(out: list[tuple]) -> pa.RecordBatch:
 
 
 def block_pairs(clustered: DataFrame) -> DataFrame:
-    """(cluster, low, high, node, payload) with every pair of a cluster's nodes together in one cell.
+    """(cluster, low, high, node, payload, ..., block) with every pair of a cluster's nodes in one cell.
 
-    ``clustered`` has (cluster, node, payload). Its nodes are dealt over blocks of about
+    ``clustered`` has (cluster, node, payload, ...). Its nodes are dealt over blocks of about
     ``BLOCK_ROWS``; a cell holds two blocks, or one with itself. Rows come sorted by cell.
     """
     counts = clustered.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64(F.lit("block"), F.col("node")), F.col("blocks")).cast("int")
     return (clustered.join(counts, "cluster").withColumn("block", block)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "payload")
+            .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), *clustered.columns[1:], "block")
             .repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high"))
 
 
@@ -142,7 +145,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     edges = stored(edges.select(F.least("node", "root").alias("a"), F.greatest("node", "root").alias("b")).distinct())
     moves: list[DataFrame] = []
-    while not moves or not edges.isEmpty():
+    while edges.count() > LAST_EDGES:
         both = edges.union(edges.select("b", "a"))
         rank = F.xxhash64(F.lit(len(moves)), F.col("b"))
         own = F.xxhash64(F.lit(len(moves)), F.col("a"))
@@ -151,7 +154,24 @@ def components(edges: DataFrame) -> DataFrame:
         moves.append(move)
         ends = edges.join(move, "a").select("b", F.col("to").alias("low")).join(move.select(F.col("a").alias("b"), F.col("to").alias("high")), "b")
         edges = stored(ends.where("low <> high").select(F.least("low", "high").alias("a"), F.greatest("low", "high").alias("b")).distinct())
+    moves.append(stored(edges.coalesce(1).mapInArrow(_follow, "a long, to long")))
     found = moves[0].select(F.col("a").alias("node"), F.col("to").alias("cluster"))
     for move in moves[1:]:
         found = found.join(move, F.col("cluster") == F.col("a"), "left").select("node", F.coalesce("to", "cluster").alias("cluster"))
     return stored(found)
+
+
+def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every node of a few edges, one node that stands for all it is connected with."""
+    parent: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while parent.setdefault(x, x) != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            parent[top(a)] = top(b)
+    nodes = list(parent)
+    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([top(x) for x in nodes], pa.int64())], names=["a", "to"])

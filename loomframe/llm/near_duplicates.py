@@ -39,8 +39,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.n
 
 def set_id(shingles: np.ndarray) -> int:
     """A 64-bit name of a set: equal sets have the same."""
-    total = shingles.sum(dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ np.bitwise_xor.reduce(shingles)
-    return int(mix(np.array([total + np.uint64(len(shingles))])).view(np.int64)[0])
+    total = shingles.sum(dtype=np.uint64, keepdims=True) * np.uint64(0x9E3779B97F4A7C15) ^ np.bitwise_xor.reduce(shingles, keepdims=True)
+    return int(mix(total + np.uint64(len(shingles))).view(np.int64)[0])
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -135,7 +135,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     sets = texts.select("text").mapInArrow(full_sets, "node long, payload binary").groupBy("node").agg(F.first("payload").alias("payload"))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, nodes, data, offsets in groups(batches, 3):
+        for _, nodes, data, offsets, _ in groups(batches, 3):
             roots = connected(linked_sets(data, offsets, percent))
             told = roots != np.arange(len(nodes))
             yield pa.RecordBatch.from_arrays([pa.array(nodes[told]), pa.array(nodes[roots[told]])], names=["node", "root"])
@@ -166,7 +166,7 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents by pairs of neighbouring words."""
     found = stored(near_duplicates(read_table(spark, data_dir, "documents"), words=2))
-    first = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    first = stored(found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("rows")).where("rows > 1"))
     return found.join(first, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"),
         F.col("doc_id").eqNullSafe(F.coalesce("smallest", "doc_id")).alias("kept"))
