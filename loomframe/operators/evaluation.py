@@ -21,10 +21,11 @@ def argmax_first(arr: Column) -> Column:
 
 
 def classification_metrics(df: DataFrame, label: str, prediction: str, scores: str) -> DataFrame:
-    """n, accuracy, error ratio and cross-entropy (-ln of the true class's normalised score)."""
+    """n, accuracy, error ratio and cross-entropy (-ln of the true class's normalised score); a row
+    without a label or a prediction counts as a miss."""
     p_true = F.element_at(F.col(scores), F.col(label) + 1) / F.aggregate(F.col(scores), F.lit(0.0), lambda a, x: a + x)
     return df.agg(F.count(F.lit(1)).alias("n"),
-                  F.avg((F.col(label) == F.col(prediction)).cast("double")).alias("accuracy"),
+                  F.avg(F.coalesce(F.col(label) == F.col(prediction), F.lit(False)).cast("double")).alias("accuracy"),
                   F.avg(-F.log(p_true)).alias("cross_entropy")).select(
         "n", "accuracy", (1 - F.col("accuracy")).alias("error_ratio"), "cross_entropy")
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomframe.operators.relational import join_null_safe
 from loomframe.session import cut_lineage
 
 
@@ -49,7 +50,7 @@ def grouped_rank(df: DataFrame, keys: Sequence[str], order: Sequence, rank_col:
     slices = ordered.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    ranked = ordered.join(slices.select("_pid", *keys, "_off", "_first"), ["_pid", *keys])
+    ranked = join_null_safe(ordered, slices.select("_pid", *keys, "_off", "_first"), ["_pid", *keys])
     return ranked.withColumn(rank_col, F.col("_off") + F.col("_mid") - F.col("_first") + 1).drop("_pid", "_mid", "_off", "_first")
 
 
@@ -66,6 +67,6 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence, values: Se
     w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select("_pid", *keys, *[F.coalesce(F.sum(f"_s_{v}").over(w), F.lit(0)).alias(f"_o_{v}") for v in values])
     inner = Window.partitionBy("_pid", *keys).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
-    res = ordered.join(slices, ["_pid", *keys])
+    res = join_null_safe(ordered, slices, ["_pid", *keys])
     res = res.withColumns({f"{v}{suffix}": F.col(f"_o_{v}") + F.sum(v).over(inner) for v in values})
     return res.drop("_pid", "_mid", *[f"_o_{v}" for v in values])

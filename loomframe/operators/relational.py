@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,6 +51,8 @@ def share_of_total(df: DataFrame, count_col: str, out_col: str, scale: float = 1
     return df.withColumn(out_col, F.lit(scale) * F.col(count_col) / total)
 
 
-def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop repeated rows whose key columns say they are copies (cheaper than hashing every column)."""
-    return df.dropDuplicates(list(keys))
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` in which null meets null; the keys come out once, from the left."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = reduce(and_, [left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys])
+    return left.join(renamed, same, how).drop(*[f"_right_{k}" for k in keys])

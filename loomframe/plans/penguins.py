@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from loomframe.functions import to_double, unit_hash
 from loomframe.operators import models as M
 from loomframe.operators.relational import first_by
-from loomframe.session import cut_lineage, output_location
+from loomframe.session import cut_lineage, input_tag, output_location
 from loomframe.sources import read_table, save_table
 
 MEASURES = ["culmen_length_mm", "culmen_depth_mm", "flipper_length_mm", "body_mass_g"]
@@ -109,8 +109,9 @@ FEATURE_NUMERIC = MEASURES
 FEATURE_CATEGORICAL = ["island", "sex"]
 
 
-def model_path(spark: SparkSession, name: str) -> str:
-    return output_location(spark, "models", f"penguin_{name}")
+def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the model trained on the tables of ``data_dir`` is kept."""
+    return output_location(spark, "models", f"penguin_{name}_{input_tag(data_dir)}")
 
 
 def _estimators():
@@ -158,7 +159,7 @@ def penguin_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for name, est in _estimators().items():
         model = M.fit_pipeline(train, M.feature_stages(FEATURE_NUMERIC, FEATURE_CATEGORICAL, "species"), est)
-        model.write().overwrite().save(model_path(spark, name))
+        model.write().overwrite().save(model_path(spark, data_dir, name))
         pred = _decoder(model).transform(model.transform(test))
         acc = M.accuracy(pred)
         top = _top_feature(model, test) if name == "forest" else None
@@ -193,7 +194,7 @@ def score_batch(model_dir: str, df: DataFrame) -> DataFrame:
 
 def penguin_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved forest pipeline (training it first if absent) and score every raw row."""
-    path = model_path(spark, "forest")
+    path = model_path(spark, data_dir, "forest")
     try:
         PipelineModel.load(path)
     except Exception:

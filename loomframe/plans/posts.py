@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from loomframe.operators.relational import top_k
 from loomframe.operators.stats import quantile_columns
 from loomframe.sources import read_table
-from loomframe.streaming.sinks import latest_snapshot, run_available_now, snapshot_upsert, stream_location
+from loomframe.streaming.sinks import first_deliveries, run_available_now, stream_location, table_stream, write_batch_partition
 
 TABLE = "social_posts"
+URI_BUCKETS = 64  # delivered versions are compared within buckets of uris
 SEARCH_TERMS = ["zelnor", "quirvo", "bastela", "mirafont"]
 FLAT = ["uri", "cid", "text", "created_at", "handle", "display_name", "avatar"]
 
@@ -27,10 +28,8 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE)
 
 
-def read_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = read_posts(spark, data_dir).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{TABLE}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(data_dir))
+def posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_stream(spark, data_dir, TABLE, read_posts(spark, data_dir).schema)
 
 
 def flatten_posts(df: DataFrame) -> DataFrame:
@@ -74,19 +73,18 @@ def _run_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return stream_location(spark, job, hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12])
 
 
-def _dedupe_versions(stream: DataFrame) -> DataFrame:
-    """Unchanged redeliveries removed within a one-day watermark on delivery time."""
-    keyed = stream.withColumn("_event_time", F.col("indexed_at").cast("timestamp"))
-    return keyed.withWatermark("_event_time", "1 day").dropDuplicatesWithinWatermark(["uri", "cid"]).drop("_event_time")
-
-
 def post_stream_to_table(spark: SparkSession, data_dir: str, term: str = "zelnor") -> DataFrame:
     """Stream posts mentioning ``term`` (any case), flattened, into a relational table; each
-    distinct (uri, cid) once. Returns the table's rows."""
+    distinct (uri, cid) once, however late a copy comes. Returns the table's rows."""
     base = _run_dir(spark, f"posts_{term}", data_dir)
     table = f"posts_{term}_{os.path.basename(base)}"
-    flat = _dedupe_versions(flatten_posts(read_posts_stream(spark, data_dir)).where(mentions(term)))
-    run_available_now(flat.select(*FLAT), lambda b, i: append_evolving(b, i, "posts", table), os.path.join(base, "checkpoint"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = flatten_posts(batch).where(mentions(term)).select(*FLAT)
+        fresh = first_deliveries(found, batch_id, os.path.join(base, "versions"), ["uri", "cid"], F.pmod(F.xxhash64("uri"), F.lit(URI_BUCKETS)))
+        append_evolving(fresh, batch_id, "posts", table)
+
+    run_available_now(posts_stream(spark, data_dir), write, os.path.join(base, "checkpoint"))
     spark.catalog.refreshTable(f"posts.{table}")
     return spark.table(f"posts.{table}").select(*FLAT)
 
@@ -99,25 +97,16 @@ def current_versions(flat: DataFrame) -> DataFrame:
 
 
 def post_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version per uri maintained as posts stream in: each micro-batch is merged into a
-    versioned snapshot (a replayed batch rewrites the same snapshot)."""
+    """Current version per uri, kept up as posts stream in: each micro-batch stores its own latest
+    versions and the cids it saw, and reading merges them."""
     base = _run_dir(spark, "posts_current", data_dir)
-    target = os.path.join(base, "target")
-    stream = flatten_posts(read_posts_stream(spark, data_dir))
-
-    def merge(previous, batch):
-        fresh = batch.withColumn("cids", F.array("cid"))
-        if previous is not None:
-            fresh = fresh.unionByName(previous)
-        best = F.max_by(F.struct(*[c for c in FLAT if c != "uri"], "indexed_at"), F.struct("indexed_at", "cid"))
-        return fresh.groupBy("uri").agg(best.alias("_b"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("cids")))).alias("cids")).select(
-            "uri", *[F.col(f"_b.{c}").alias(c) for c in FLAT if c != "uri"], F.col("_b.indexed_at").alias("indexed_at"), "cids")
-
-    run_available_now(stream, lambda b, i: snapshot_upsert(b, i, target, merge), os.path.join(base, "checkpoint"))
-    snap = latest_snapshot(spark, target)
-    if snap is None:
-        snap = current_versions(flatten_posts(read_posts(spark, data_dir)).limit(0))
-    return snap.select(*FLAT, "indexed_at", F.size("cids").cast("bigint").alias("versions"))
+    latest_path = os.path.join(base, "latest")
+    run_available_now(posts_stream(spark, data_dir), lambda batch, i: write_batch_partition(current_versions(flatten_posts(batch)), i, latest_path),
+                      os.path.join(base, "checkpoint"))
+    stored = spark.read.schema(current_versions(flatten_posts(read_posts(spark, data_dir))).schema).parquet(latest_path)
+    best = F.max_by(F.struct(*[c for c in FLAT if c != "uri"], "indexed_at"), F.struct("indexed_at", "cid"))
+    merged = stored.groupBy("uri").agg(best.alias("_b"), F.size(F.array_distinct(F.flatten(F.collect_list("cids")))).alias("versions"))
+    return merged.select("uri", *[F.col(f"_b.{c}").alias(c) for c in [*FLAT[1:], "indexed_at"]], F.col("versions").cast("bigint").alias("versions"))
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -554,7 +554,7 @@ SELECT c.* FROM c JOIN ok USING (row_key)
 """
 
 
-def kmeans_assign(df: DataFrame, features: list[str], k: int, seed: int = 42, max_polish: int = 50) -> tuple[DataFrame, list]:
+def kmeans_assign(df: DataFrame, features: list[str], k: int, seed: int = 42, max_polish: int = 500) -> tuple[DataFrame, list]:
     """k-means with MLlib, then Lloyd steps until the assignment is stable, so every point is
     nearest (squared Euclidean) to the mean of its own cluster. Returns (rows with ``cluster``,
     centroids). Centroids are model-sized; each step is one distributed aggregation."""
@@ -583,6 +583,8 @@ def kmeans_assign(df: DataFrame, features: list[str], k: int, seed: int = 42, ma
         if not changed:
             break
         assigned = cut_lineage(moved.withColumn("cluster", F.col("_new")).drop("_new"))
+    else:
+        raise RuntimeError(f"the clusters still change after {max_polish} steps")
     return assigned, centres
 
 

@@ -1,4 +1,4 @@
-"""Exercise recommendations from person facts by fixed forward rules."""
+"""Weekly exercise plans from person facts by fixed forward rules."""
 
 from __future__ import annotations
 
@@ -6,32 +6,22 @@ from pyspark.sql import DataFrame
 
 from loomframe.operators.rules import Rule, apply_rules
 
-# The four exercise rules: conditions on age, activity level, health conditions, fitness goal
-# and available time, with the recommendation each emits.
-FITNESS_RULES = [
-    Rule("beginner-weight-loss",
-         ranges={"age": (18, 65, True, True)},
-         equals={"activity_level": "low", "health_conditions": "none", "fitness_goal": "weight loss"},
-         outcome={"exercise_type": "Mixed Cardio and Strength Training", "intensity": "Low to Moderate",
-                  "frequency": "3-4 times per week", "duration": "30-45 minutes"}),
-    Rule("intermediate-muscle-gain",
-         ranges={"age": (18, 65, True, True)},
-         equals={"activity_level": "moderate", "health_conditions": "none", "fitness_goal": "muscle gain"},
-         outcome={"exercise_type": "Progressive Strength Training", "intensity": "Moderate to High",
-                  "frequency": "4-5 times per week", "duration": "45-60 minutes"}),
-    Rule("senior-low-impact",
-         ranges={"age": (65, None, False, False)},
-         equals={"health_conditions": "arthritis"},
-         outcome={"exercise_type": "Low Impact Training", "intensity": "Low",
-                  "frequency": "2-3 times per week", "duration": "20-30 minutes"}),
-    Rule("busy-schedule",
-         equals={"time_available": "limited", "health_conditions": "none"},
-         outcome={"exercise_type": "High-Intensity Interval Training (HIIT)", "intensity": "Moderate to High",
-                  "frequency": "2-3 times per week", "duration": "15-20 minutes"}),
+# Facts: age in years, resting pulse, free minutes a day, what the person wants, and whether joints hurt.
+PLAN_RULES = [
+    Rule("gentle-start", ranges={"resting_pulse": (80, None, True, False)},
+         outcome={"plan": "brisk walks on flat ground", "sessions_a_week": "5", "minutes": "20"}),
+    Rule("pool-days", equals={"sore_joints": "yes"},
+         outcome={"plan": "swimming or aqua jogging", "sessions_a_week": "2", "minutes": "40"}),
+    Rule("balance-training", ranges={"age": (60, None, True, False)},
+         outcome={"plan": "balance and stretching at home", "sessions_a_week": "7", "minutes": "10"}),
+    Rule("hill-runs", ranges={"resting_pulse": (None, 60, False, False), "age": (16, 60, True, False)},
+         equals={"aim": "endurance", "sore_joints": "no"},
+         outcome={"plan": "running with climbs", "sessions_a_week": "3", "minutes": "50"}),
+    Rule("short-circuits", ranges={"free_minutes": (None, 20, False, True)}, equals={"aim": "strength"},
+         outcome={"plan": "body-weight circuits", "sessions_a_week": "4", "minutes": "15"}),
 ]
 
 
 def recommend(facts: DataFrame, key: str = "person_id") -> DataFrame:
-    """Every recommendation whose rule matches a person's facts (age, activity_level,
-    health_conditions, fitness_goal, time_available)."""
-    return apply_rules(facts, key, FITNESS_RULES)
+    """Every plan whose rule matches a person's facts (age, resting_pulse, free_minutes, aim, sore_joints)."""
+    return apply_rules(facts, key, PLAN_RULES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -80,6 +81,11 @@ def fresh_location(spark: SparkSession, *parts: str) -> str:
     return output_location(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
 
 
+def input_tag(data_dir: str) -> str:
+    """A short name for an input folder, so that what a job stores stays with its input."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 _SHIPPED: set[str] = set()
 
 

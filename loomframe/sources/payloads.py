@@ -48,15 +48,15 @@ def read_wrapped_records(spark: SparkSession, path: str, skip: int, first_line_f
 
 def checksum_audit(before: DataFrame, after: DataFrame, key: str, text: str) -> DataFrame:
     """Per key: MD5 before and after and SHA-256 after of the UTF-8 text, with the status
-    'same', 'changed', 'added' or 'removed'. A key repeated in one snapshot counts by its
+    'same', 'changed', 'added' or 'removed' (a null text is a text without hashes). A key repeated in one snapshot counts by its
     smallest hash."""
     def digest(df):
         return (df.select(key, F.md5(F.col(text)).alias("md5"), F.sha2(F.col(text), 256).alias("sha256"))
                 .groupBy(key).agg(F.min_by(F.struct("md5", "sha256"), F.col("md5")).alias("_d"))
                 .select(key, F.col("_d.md5").alias("md5"), F.col("_d.sha256").alias("sha256")))
-    b = digest(before).select(key, F.col("md5").alias("md5_before"))
-    a = digest(after).select(key, F.col("md5").alias("md5_after"), F.col("sha256").alias("sha256_after"))
+    b = digest(before).select(key, F.col("md5").alias("md5_before"), F.lit(True).alias("_was"))
+    a = digest(after).select(key, F.col("md5").alias("md5_after"), F.col("sha256").alias("sha256_after"), F.lit(True).alias("_is"))
     j = b.join(a, key, "full_outer")
-    status = (F.when(F.col("md5_before").isNull(), "added").when(F.col("md5_after").isNull(), "removed")
-              .when(F.col("md5_before") == F.col("md5_after"), "same").otherwise("changed"))
+    status = (F.when(F.col("_was").isNull(), "added").when(F.col("_is").isNull(), "removed")
+              .when(F.col("md5_before").eqNullSafe(F.col("md5_after")), "same").otherwise("changed"))
     return j.select(key, status.alias("status"), "md5_before", "md5_after", "sha256_after")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from loomframe.plans import posts as P
 from loomframe.plans import sensors as SN
 from loomframe.streaming import sensors as S
 
@@ -37,6 +39,31 @@ def test_latest_per_device_stream_equals_batch(spark, sf_tiny):
     assert _rows(SN.sensor_latest_per_device(spark, sf_tiny), cols) == _rows(SN._best_per_device(acc, "_n"), cols)
 
 
+def _rearranged(spark, source, target, name, order, files):
+    """A copy of a table as a folder of part files, the latest rows in the first file."""
+    df = spark.read.parquet(f"{source}/{name}.parquet")
+    rank = F.ntile(files).over(Window.orderBy(F.col(order).desc()))
+    for part in range(1, files + 1):
+        df.withColumn("_part", rank).where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(f"{target}/{name}.parquet")
+
+
+def test_streams_keep_late_records_of_folder_tables(spark, sf_tiny, tmp_path):
+    target = str(tmp_path)
+    _rearranged(spark, sf_tiny, target, "sensor_messages", "msg_ts", 3)
+    _rearranged(spark, sf_tiny, target, "social_posts", "indexed_at", 3)
+    cols = ["msg_partition", "msg_offset", "device", "epoch", "temperature", "pressure", "humidity"]
+    batch = S.ingest(SN.distinct_records(spark, sf_tiny)).where(F.col("reason").isNull())
+    for _ in range(2):  # the second run finds nothing new
+        assert _rows(SN.sensor_stream_ingest(spark, target), cols) == _rows(batch, cols)
+    hours = SN.hourly_aggregate(SN.accepted_readings(SN.distinct_records(spark, sf_tiny)))
+    assert _rows(SN.sensor_hourly_means(spark, target), SN.HOURLY_KEY + ["readings"]) == _rows(hours, SN.HOURLY_KEY + ["readings"])
+    flat = P.flatten_posts(P.read_posts(spark, sf_tiny))
+    wanted = flat.where(P.mentions("zelnor")).select("uri", "cid").distinct()
+    assert _rows(P.post_stream_to_table(spark, target), ["uri", "cid"]) == _rows(wanted, ["uri", "cid"])
+    current = P.current_versions(flat).withColumn("versions", F.size("cids"))
+    assert _rows(P.post_current_upsert(spark, target), ["uri", "cid", "versions"]) == _rows(current, ["uri", "cid", "versions"])
+
+
 def test_reject_reasons_follow_check_order(spark):
     # made-up records for the test: envelopes, bare lines and broken values
     rows = [
