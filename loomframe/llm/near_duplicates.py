@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomframe.llm.grouping import Near, block_pairs, components, connected, groups, loose_clusters
@@ -87,13 +87,19 @@ def linked_sets(data: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarr
 
 
 def _membership(nodes: DataFrame) -> np.ndarray:
-    """A filter of fixed size that is True at the place of every node in ``nodes``."""
+    """A filter of fixed size, one bit for each place, that is set at the place of every node in ``nodes``."""
     place = F.shiftrightunsigned(F.col("node"), 64 - FILTER_BITS)
     words = nodes.select(F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(node, {64 - FILTER_BITS}) & 63 as int))").alias("bit"))
     found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     out = np.zeros(1 << FILTER_BITS >> 6, np.int64)
     out[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)
+    return out.view(np.uint8)
+
+
+def _maybe_among(nodes: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """True for every node in the filter ``members``, and for a few others."""
+    places = nodes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return (members[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -128,9 +134,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in blocks(batch.column(0)):
-                found = [(set_id(s), s.tobytes()) for s in shingle_sets(data, offsets, words) if len(s)]
-                found = [x for x in found if wanted.value[(x[0] % 2**64) >> (64 - FILTER_BITS)]]
-                yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.binary())], names=["node", "payload"])
+                sets = [s for s in shingle_sets(data, offsets, words) if len(s)]
+                nodes = np.array([set_id(s) for s in sets], np.int64)
+                among = _maybe_among(nodes, wanted.value)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[among]), pa.array([s.tobytes() for s, a in zip(sets, among, strict=True) if a], pa.binary())], names=["node", "payload"])
 
     sets = texts.select("text").mapInArrow(full_sets, "node long, payload binary").groupBy("node").agg(F.first("payload").alias("payload"))
 
@@ -152,15 +159,38 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
     """
     found = stored(near_duplicates(documents, words, percent).where("component is not null"))
     row = F.struct("doc_id", "text_hash")
-    groups_ = found.groupBy("component").agg(F.min(row).alias("kept"), F.count("*").alias("rows")).where("rows > 1")
-    extra = found.join(groups_, "component").select("doc_id", "text_hash", (row == F.col("kept")).alias("stays"))
-    listed = stored(extra.groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).agg(F.first("stays").alias("__stays"), F.count("*").alias("__rows")))
-    same = documents["doc_id"].eqNullSafe(F.col("__id")) & (F.xxhash64(documents["text"].cast("string")) == F.col("__hash"))
-    once = documents.join(listed.where("not __stays or __rows > 1"), same, "left_anti")
-    repeated = listed.where("__stays and __rows > 1")
+    shared = stored(found.groupBy("component").agg(F.min(row).alias("kept"), F.count("*").alias("rows")).where("rows > 1"))
+    extra = found.join(shared, "component").select("doc_id", "text_hash", (row == F.col("kept")).alias("stays"))
+    listed = stored(extra.groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).agg(F.first("stays").alias("__stays"), F.count("*").alias("__rows"))
+                    .where("not __stays or __rows > 1"))
+
+    def same(rows: DataFrame) -> Column:
+        return rows["doc_id"].eqNullSafe(F.col("__id")) & (F.xxhash64(rows["text"].cast("string")) == F.col("__hash"))
+
+    clear, suspect = _divide(documents, listed)
+    once = clear.unionByName(suspect.join(listed, same(suspect), "left_anti"))
+    repeated = listed.where("__stays")
     if repeated.isEmpty():
         return once
-    return once.unionByName(documents.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return once.unionByName(suspect.join(repeated, same(suspect), "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
+def _divide(documents: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that are surely not in ``listed``, and the others: only those need a join, which
+    would send their texts over the network."""
+    wanted = documents.sparkSession.sparkContext.broadcast(_membership(listed.select(F.xxhash64("__id", "__hash").alias("node"))))
+    keyed = documents.select("*", F.xxhash64("doc_id", F.xxhash64(F.col("text").cast("string"))).alias("__key"))
+
+    def part(inside: bool) -> DataFrame:
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                among = _maybe_among(batch.column(batch.num_columns - 1).to_numpy(), wanted.value)
+                rows = pa.RecordBatch.from_arrays(batch.columns[:-1], schema=pa.schema(list(batch.schema)[:-1]))
+                yield rows.filter(pa.array(among == inside))
+
+        return keyed.mapInArrow(pick, documents.schema)
+
+    return part(False), part(True)
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
