@@ -74,6 +74,14 @@ def filter_rows_by_cell(cells: DataFrame, conditions: Sequence[tuple[str, str, s
     return cells.join(keys, "row_key", "left_semi")
 
 
+def select_cells(cells: DataFrame, row_key: str | None = None, family: str | None = None, qualifier: str | None = None) -> DataFrame:
+    """The cells of one row, of one column family or of one column, or of any combination of these."""
+    for name, wanted in (("row_key", row_key), ("family", family), ("qualifier", qualifier)):
+        if wanted is not None:
+            cells = cells.where(F.col(name) == wanted)
+    return cells
+
+
 def filter_cells(cells: DataFrame, text: str, ignore_case: bool) -> DataFrame:
     """Cells whose value contains ``text`` (exactly, or ignoring case); only matching cells."""
     if ignore_case:

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomframe.functions import present_text
+from loomframe.functions import decade_label, present_text
 from loomframe.operators.cells import (
-    cells_to_rows, delete_rows, filter_cells, filter_rows_by_cell, rows_to_cells, upsert_cells,
+    cells_to_rows, delete_rows, filter_cells, filter_rows_by_cell, rows_to_cells, select_cells, upsert_cells,
 )
 from loomframe.operators.relational import share_of_total, top_k
 from loomframe.operators.stats import (
@@ -20,7 +20,7 @@ from loomframe.operators.stats import (
 )
 from loomframe.functions import unit_hash
 from loomframe.operators.density import dbscan
-from loomframe.session import cut_lineage, ship_package
+from loomframe.session import cut_lineage, input_tag, ship_package
 from loomframe.sources import read_table, save_table
 
 
@@ -530,6 +530,54 @@ def listing_cells_value_search(spark: SparkSession, data_dir: str, text: str = "
     return exact.unionByName(nocase).select("mode", "row_key", "family", "qualifier", "value")
 
 
+def listing_cells_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cells of the listing with the smallest id ('row'), and the 'info' family of all listings ('family')."""
+    cells = listing_cells(spark, data_dir)
+    first = read_table(spark, data_dir, "rental_listings").agg(F.min("listing_id")).first()[0]
+    row = select_cells(cells, row_key=str(first)).select(F.lit("row").alias("mode"), "*")
+    return row.unionByName(select_cells(cells, family="info").select(F.lit("family").alias("mode"), "*"))
+
+
+def rental_market_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, reviewed listings and hosts, median price and yearly change per neighbourhood and year.
+
+    The result is a table partitioned by year; reviews of unknown listings go to a table of their own.
+    """
+    known = listings(spark, data_dir).select("listing_id", "hood", "host_id", "price")
+    written = reviews(spark, data_dir)
+    tag = input_tag(data_dir)
+    save_table(written.join(known.select("listing_id"), "listing_id", "left_anti"), "rentals", f"orphan_reviews_{tag}")
+    # counted per listing before the join, so a much-reviewed listing is one row a year
+    yearly = written.groupBy("listing_id", F.year("review_date").alias("year")).agg(F.count(F.lit(1)).alias("n"))
+    keys = ["neighbourhood", "year"]
+    reviewed = cut_lineage(yearly.join(known, "listing_id").withColumnRenamed("hood", "neighbourhood"))
+    totals = reviewed.groupBy(*keys).agg(F.sum("n").alias("reviews"), F.count(F.lit(1)).alias("listings"), F.count_distinct("host_id").alias("hosts"))
+    priced = reviewed.where(F.col("price").isNotNull() & ~F.isnan("price"))
+    per = totals.join(quantile_columns(priced, "price", {"median_price": 0.5}, keys), keys, "left")
+    before = Window.partitionBy("neighbourhood").orderBy("year")
+    last = F.when(F.lag("year").over(before) == F.col("year") - 1, F.lag("reviews").over(before)).otherwise(0)
+    columns = ["neighbourhood", "year", "reviews", "listings", "hosts", "median_price", "change"]
+    return save_table(per.withColumn("change", F.col("reviews") - last), "rentals", f"market_{tag}", partition_by=["year"]).select(*columns)
+
+
+def listing_host_crosstab_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listings reviewed per host and decade, one row for every pairing of the two, zeros included."""
+    known = listings(spark, data_dir).select("listing_id", "host_id")
+    seen = (reviews(spark, data_dir).select("listing_id", decade_label(F.year("review_date")).alias("decade")).distinct()
+            .join(known, "listing_id").groupBy("host_id", "decade").agg(F.count(F.lit(1)).alias("listings")))
+    seen = cut_lineage(seen)
+    decades = [r[0] for r in seen.select("decade").distinct().collect()]  # as few as the calendar has
+    every = F.array(*[F.lit(d) for d in decades]).cast("array<string>")
+    blank = known.select("host_id").distinct().select("host_id", F.explode(every).alias("decade"), F.lit(0).cast("bigint").alias("listings"))
+    return seen.unionByName(blank).groupBy("host_id", "decade").agg(F.sum("listings").alias("listings"))
+
+
+def licensed_homes(listing_rows: DataFrame, least_reviews: int = 100) -> DataFrame:
+    """Licensed entire homes with at least ``least_reviews`` reviews, counted per neighbourhood."""
+    much_reviewed = (F.col("room_type") == "Entire home/apt") & present_text(F.col("license").cast("string")) & (F.col("number_of_reviews") >= least_reviews)
+    return listing_rows.where(much_reviewed).groupBy(F.lower(F.trim("neighbourhood")).alias("neighbourhood")).agg(F.count(F.lit(1)).alias("homes"))
+
+
 def current_listing_view(cells: DataFrame, puts: DataFrame, deleted_keys: DataFrame) -> DataFrame:
     """Apply later writes (latest version wins) and row deletions, then the typed listing view."""
     current = delete_rows(upsert_cells(cells, puts), deleted_keys)
@@ -648,3 +696,28 @@ def listing_density_clusters(spark: SparkSession, data_dir: str, eps: float = 0.
     """DBSCAN over listing coordinates in degrees (eps 0.002, 10 points), noise as -1, with sizes."""
     pts = listings(spark, data_dir).select("listing_id", "latitude", "longitude")
     return dbscan(pts, "listing_id", "latitude", "longitude", eps, min_samples)
+
+LISTING_CELLS_FETCH_SQL = f"""
+WITH c AS {_CELLS}
+SELECT 'row' AS mode, * FROM c WHERE row_key = (SELECT CAST(min(listing_id) AS VARCHAR) FROM rental_listings)
+UNION ALL SELECT 'family', * FROM c WHERE family = 'info'
+"""
+
+RENTAL_MARKET_MART_SQL = f"""
+WITH r AS (SELECT l.hood AS neighbourhood, CAST(year(v.review_date) AS INT) AS year, v.listing_id, l.host_id, l.price
+           FROM listing_reviews v JOIN {_DL} l USING (listing_id)),
+a AS (SELECT neighbourhood, year, count(*) AS reviews, count(DISTINCT listing_id) AS listings, count(DISTINCT host_id) AS hosts
+      FROM r GROUP BY ALL),
+p AS (SELECT neighbourhood, year, median(price) AS median_price
+      FROM (SELECT DISTINCT neighbourhood, year, listing_id, price FROM r WHERE NOT isnan(price)) GROUP BY ALL)
+SELECT a.neighbourhood, a.year, a.reviews, a.listings, a.hosts, p.median_price, a.reviews - coalesce(b.reviews, 0) AS change
+FROM a LEFT JOIN p USING (neighbourhood, year) LEFT JOIN a b ON b.neighbourhood = a.neighbourhood AND b.year = a.year - 1
+"""
+
+LISTING_HOST_CROSSTAB_BY_DECADE_SQL = f"""
+WITH r AS (SELECT DISTINCT l.host_id, v.listing_id, CAST(year(v.review_date) // 10 * 10 AS VARCHAR) || 's' AS decade
+           FROM listing_reviews v JOIN {_DL} l USING (listing_id))
+SELECT h.host_id, d.decade, count(r.listing_id) AS listings
+FROM (SELECT DISTINCT host_id FROM rental_listings) h CROSS JOIN (SELECT DISTINCT decade FROM r) d
+LEFT JOIN r ON r.host_id = h.host_id AND r.decade = d.decade GROUP BY ALL
+"""

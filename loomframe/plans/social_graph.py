@@ -218,6 +218,50 @@ def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("user_id", "rank", "suggested_id", "shared")
 
 
+def friend_graph_orientations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertices, edges, dead ends and greatest degree of the friendship graph as given, reversed and undirected."""
+    friends = friendships(spark, data_dir)
+
+    def profile(orientation: str) -> DataFrame:
+        ends = F.array(F.struct(F.col("src").alias("node_id"), F.lit(1).alias("out")), F.struct(F.col("dst").alias("node_id"), F.lit(0).alias("out")))
+        degrees = G.orient(friends, orientation).select(F.inline(ends)).groupBy("node_id").agg(F.sum("out").alias("out"))
+        edge_count = F.coalesce(F.sum("out"), F.lit(0)) / (2 if orientation == "undirected" else 1)
+        return degrees.agg(F.count(F.lit(1)).alias("vertices"), edge_count.cast("bigint").alias("edges"),
+                           F.count_if(F.col("out") == 0).alias("without_next"), F.coalesce(F.max("out"), F.lit(0)).alias("max_degree")
+                           ).select(F.lit(orientation).alias("orientation"), "*")
+
+    return profile("natural").unionByName(profile("reversed")).unionByName(profile("undirected"))
+
+
+def friend_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of each user: being listed as a friend by influential users counts for more."""
+    return G.influence(users(spark, data_dir), friendships(spark, data_dir))
+
+
+def friend_item_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five books or films per user that most friends rated 4 or more and the user hasn't reviewed."""
+    items = nodes(spark, data_dir).where(F.col("label").isin("Book", "Movie")).select(F.col("node_id").alias("item_id"), "label", "title")
+    reviewed = edges(spark, data_dir).where(F.col("edge_type") == "REVIEWS").select("src", F.col("dst").alias("item_id"), "rating")
+    liked = reviewed.where("rating >= 4").select(F.col("src").alias("dst"), "item_id").distinct().join(items.select("item_id"), "item_id", "left_semi")
+    support = (friendships(spark, data_dir).join(liked, "dst").groupBy(F.col("src").alias("user_id"), "item_id")
+               .agg(F.count(F.lit(1)).alias("supporters")))
+    fresh = support.join(reviewed.select(F.col("src").alias("user_id"), "item_id"), ["user_id", "item_id"], "left_anti")
+    best = top_k_per_group(fresh, ["user_id"], [F.col("supporters").desc(), F.col("item_id").asc()], 5)
+    return best.join(items, "item_id").select("user_id", "rank", "item_id", "label", "title", "supporters")
+
+
+def adaptation_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating of each film beside that of the book it is based on, and the gap between them."""
+    n, e = nodes(spark, data_dir), edges(spark, data_dir)
+    means = e.where(F.col("edge_type") == "REVIEWS").groupBy(F.col("dst").alias("node_id")).agg(F.avg("rating").alias("rating"))
+    rated = n.where(F.col("label").isin("Book", "Movie")).join(means, "node_id", "left")
+    film, book = (rated.where(F.col("label") == label).select(F.col("node_id").alias(f"{name}_id"), F.col("title").alias(f"{name}_title"), F.col("rating").alias(f"{name}_rating"))
+                  for label, name in (("Movie", "film"), ("Book", "book")))
+    pairs = e.where(F.col("edge_type") == "BASED_ON").select(F.col("src").alias("film_id"), F.col("dst").alias("book_id")).distinct()
+    return pairs.join(film, "film_id").join(book, "book_id").select(
+        "film_id", "film_title", "book_id", "book_title", "film_rating", "book_rating", (F.col("film_rating") - F.col("book_rating")).alias("gap"))
+
+
 _FR = "(SELECT DISTINCT src, dst FROM graph_edges WHERE edge_type = 'HAS_FRIEND' AND src <> dst)"
 _USERS = "(SELECT node_id FROM graph_nodes WHERE label = 'User')"
 
@@ -297,3 +341,33 @@ s AS (SELECT a AS user_id, b AS suggested_id, shared FROM cn UNION ALL SELECT b,
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY shared DESC, suggested_id) AS INT) AS rank FROM s)
 SELECT user_id, rank, suggested_id, shared FROM r WHERE rank <= 5
 """
+
+FRIEND_GRAPH_ORIENTATIONS_SQL = f"""
+WITH fr AS {_FR},
+e AS (SELECT 'natural' AS orientation, src, dst FROM fr UNION ALL SELECT 'reversed', dst, src FROM fr
+      UNION ALL SELECT 'undirected', src, dst FROM (SELECT src, dst FROM fr UNION SELECT dst, src FROM fr)),
+d AS (SELECT orientation, node, sum(out) AS out
+      FROM (SELECT orientation, src AS node, 1 AS out FROM e UNION ALL SELECT orientation, dst, 0 FROM e) GROUP BY ALL)
+SELECT orientation, count(*) AS vertices, CAST(sum(out) / CASE WHEN orientation = 'undirected' THEN 2 ELSE 1 END AS BIGINT) AS edges,
+  count(*) FILTER (WHERE out = 0) AS without_next, CAST(max(out) AS BIGINT) AS max_degree
+FROM d GROUP BY orientation
+"""
+
+FRIEND_ITEM_SUGGESTIONS_SQL = f"""
+WITH fr AS {_FR},
+v AS (SELECT src, dst AS item_id, rating FROM graph_edges WHERE edge_type = 'REVIEWS'),
+s AS (SELECT fr.src AS user_id, v.item_id, count(DISTINCT fr.dst) AS supporters FROM fr JOIN v ON v.src = fr.dst AND v.rating >= 4 GROUP BY ALL),
+r AS (SELECT s.*, n.label, n.title, CAST(row_number() OVER (PARTITION BY user_id ORDER BY supporters DESC, item_id) AS INT) AS rank
+      FROM s JOIN graph_nodes n ON n.node_id = s.item_id AND n.label IN ('Book', 'Movie')
+      WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.src = s.user_id AND v.item_id = s.item_id))
+SELECT user_id, rank, item_id, label, title, supporters FROM r WHERE rank <= 5
+"""
+
+ADAPTATION_RATINGS_SQL = """
+WITH m AS (SELECT dst AS node_id, avg(rating) AS rating FROM graph_edges WHERE edge_type = 'REVIEWS' GROUP BY dst),
+n AS (SELECT node_id, label, title, rating FROM graph_nodes LEFT JOIN m USING (node_id)),
+p AS (SELECT DISTINCT src, dst FROM graph_edges WHERE edge_type = 'BASED_ON')
+SELECT f.node_id AS film_id, f.title AS film_title, b.node_id AS book_id, b.title AS book_title,
+  f.rating AS film_rating, b.rating AS book_rating, f.rating - b.rating AS gap
+FROM p JOIN n f ON f.node_id = p.src AND f.label = 'Movie' JOIN n b ON b.node_id = p.dst AND b.label = 'Book'
+"""

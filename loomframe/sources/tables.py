@@ -97,9 +97,13 @@ def run_sql(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
     return spark.sql(sql)
 
 
-def read_inferred(spark: SparkSession, path: str, null_value: str = "", sep: str = ",") -> DataFrame:
+def read_inferred(spark: SparkSession, path: str, null_value: str = "", sep: str = ",", trim: bool = True) -> DataFrame:
     """CSV with a header and inferred types (plain or compressed, codec from the suffix), padded
-    fields trimmed and ``null_value`` read as NULL."""
+    fields trimmed unless told otherwise and ``null_value`` read as NULL.
+
+    Quoted fields may hold line breaks, so one task reads a whole file: give large inputs as many files.
+    """
     return (spark.read.option("header", True).option("inferSchema", True).option("sep", sep)
-            .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
+            .option("multiLine", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", trim).option("ignoreTrailingWhiteSpace", trim)
             .option("nullValue", null_value).csv(path))
