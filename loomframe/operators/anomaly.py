@@ -2,9 +2,9 @@
 
 Growing: each (group, tree) draws a Bernoulli subsample of about ``sample_size`` rows by a
 hash of (seed, tree, row key), so a tree's input is bounded whatever the group size; one
-``applyInPandas`` call per (group, tree) grows that tree. Scoring: each group's rows are
-cogrouped with its trees and scored with NumPy; the ``contamination`` share of highest scores
-in the group is flagged.
+``applyInPandas`` call per (group, tree) grows that tree. Scoring: each group's rows are dealt
+into slices of bounded size, and every slice meets the group's trees in a task of its own; the
+``contamination`` share of highest scores in the group is flagged by a distributed rank.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from loomframe.functions import unit_hash
+from loomframe.operators.ordering import grouped_rank
 from loomframe.session import ship_package
 
 NODE_SCHEMA = ["node int", "feature int", "split double", "left int", "right int", "size long"]
@@ -64,26 +65,23 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, limit: int) -> list[tuple
 
 def path_lengths(x: np.ndarray, nodes: pd.DataFrame) -> np.ndarray:
     """Path length of every row of x through one tree (leaf depth plus c(leaf size))."""
-    feat = nodes["feature"].to_numpy()
-    split = nodes["split"].to_numpy()
-    left = nodes["left"].to_numpy()
-    right = nodes["right"].to_numpy()
-    size = nodes["size"].to_numpy()
-    out = np.empty(len(x))
-    for i, row in enumerate(x):
-        n, depth = 0, 0
-        while feat[n] >= 0:
-            n = left[n] if row[feat[n]] < split[n] else right[n]
-            depth += 1
-        out[i] = depth + _c(size[n])
-    return out
+    feature, split, left, right = (nodes[c].to_numpy() for c in ("feature", "split", "left", "right"))
+    at, depth = np.zeros(len(x), dtype=np.int64), np.zeros(len(x))
+    inner = np.nonzero(feature[at] >= 0)[0]
+    while len(inner):  # all rows go down one level at a time
+        n = at[inner]
+        at[inner] = np.where(x[inner, feature[n]] < split[n], left[n], right[n])
+        depth[inner] += 1
+        inner = inner[feature[at[inner]] >= 0]
+    return depth + np.array([_c(s) for s in nodes["size"]])[at]
 
 
 def isolation_flags(df: DataFrame, group: str, key: str, features: list[str], trees: int = 100,
-                    sample_size: int = 256, contamination: float = 0.01, seed: int = 42) -> DataFrame:
+                    sample_size: int = 256, contamination: float = 0.01, seed: int = 42,
+                    slice_rows: int = 100_000) -> DataFrame:
     """Adds ``score`` (higher is more isolated) and ``label`` (-1 for the flagged share, else 1)
     to every row; within each group round(contamination * n) rows are flagged (at least one),
-    highest scores first, ties by ``key``."""
+    highest scores first, ties by ``key``. A task scores about ``slice_rows`` rows at a time."""
     spark = df.sparkSession
     ship_package(spark)
     rows = df.select(group, key, *[F.col(f).cast("double").alias(f) for f in features])
@@ -105,27 +103,18 @@ def isolation_flags(df: DataFrame, group: str, key: str, features: list[str], tr
 
     forest = draws.groupBy(group, "tree").applyInPandas(grow, f"{group} {gtype}, tree int, " + ", ".join(NODE_SCHEMA))
     c_psi = _c(sample_size)
-    key_type = df.schema[key].dataType
+    slices = F.ceil(F.col("_n") / slice_rows).cast("int")
 
-    def score(pdf: pd.DataFrame, tdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty:
-            return pd.DataFrame(columns=[group, key, "score", "label"])
+    def score(pdf: pd.DataFrame, trees_of_group: pd.DataFrame) -> pd.DataFrame:
         x = pdf[features].to_numpy()
-        total = np.zeros(len(x))
-        count = 0
-        for _, nodes in tdf.groupby("tree"):
-            total += path_lengths(x, nodes.sort_values("node").reset_index(drop=True))
-            count += 1
-        mean = total / max(count, 1)
-        s = np.power(2.0, -mean / c_psi)
-        k = max(1, int(round(contamination * len(x))))
-        order = np.lexsort((pdf[key].to_numpy(), -s))
-        label = np.ones(len(x), dtype=np.int32)
-        label[order[:k]] = -1
-        return pd.DataFrame({group: pdf[group].to_numpy(), key: pdf[key].to_numpy(), "score": s, "label": label})
-
-    schema = StructType([StructField(group, df.schema[group].dataType), StructField(key, key_type),
-                         StructField("score", DoubleType()), StructField("label", IntegerType())])
-    scored = rows.groupBy(group).cogroup(forest.groupBy(group)).applyInPandas(score, schema)
-    return df.join(scored, [group, key])
-
+        lengths = [path_lengths(x, nodes.sort_values("node")) for _, nodes in trees_of_group.groupby("tree")] if len(x) else []
+        mean = np.mean(lengths, axis=0) if lengths else np.zeros(len(x))
+        return pd.DataFrame({group: pdf[group], key: pdf[key], "_n": pdf["_n"], "score": np.power(2.0, -mean / c_psi)})
+
+    sliced = rows.join(sizes, group).withColumn("_slice", F.pmod(F.xxhash64(key), slices).cast("int"))
+    copies = forest.join(sizes, group).select(*forest.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice"))
+    schema = StructType([df.schema[group], df.schema[key], StructField("_n", LongType()), StructField("score", DoubleType())])
+    scored = sliced.groupBy(group, "_slice").cogroup(copies.groupBy(group, "_slice")).applyInPandas(score, schema)
+    ranked = grouped_rank(scored, [group], [F.col("score").desc(), F.col(key)], "_rank")
+    flagged = F.col("_rank") <= F.greatest(F.lit(1), F.rint(contamination * F.col("_n")))
+    return df.join(ranked.select(group, key, "score", F.when(flagged, -1).otherwise(1).alias("label")), [group, key])

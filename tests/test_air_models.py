@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 
+from loomframe.operators.anomaly import grow_tree, isolation_flags, path_lengths
 from loomframe.plans import air
 
 
@@ -19,3 +21,23 @@ def test_anomaly_flags_laws(spark, sf_small):
     gross = rows[rows.no2 > med + 150]
     if len(gross):
         assert (gross.label == -1).mean() >= 0.6
+
+
+def test_scores_do_not_depend_on_the_slices(spark):
+    rows = spark.range(3000).selectExpr("id % 2 as place", "id", "cast(pmod(xxhash64(id), 100) + if(id in (7, 8), 900, 0) as double) as value")
+    whole, sliced = (isolation_flags(rows, "place", "id", ["value"], trees=20, slice_rows=n).select("id", "score", "label").collect() for n in (10_000, 400))
+    assert sorted(whole) == sorted(sliced) and len(whole) == 3000
+    flagged = {r.id for r in whole if r.label == -1}
+    assert len(flagged) == 30 and {7, 8} <= flagged
+
+
+def test_path_lengths_follow_each_row_down():
+    nodes = pd.DataFrame(grow_tree(np.array([[1.0], [2.0], [3.0], [50.0]]), np.random.default_rng(1), 8), columns=["node", "feature", "split", "left", "right", "size"])
+    x = np.array([[0.0], [2.5], [60.0]])
+    expected = []
+    for value in x[:, 0]:
+        at, depth = 0, 0
+        while nodes.feature[at] >= 0:
+            at, depth = (nodes.left if value < nodes.split[at] else nodes.right)[at], depth + 1
+        expected.append(depth)  # every leaf holds one point
+    assert path_lengths(x, nodes).tolist() == expected
