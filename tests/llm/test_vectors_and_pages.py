@@ -56,6 +56,26 @@ def test_pages_give_their_article(spark):
     assert page_text.extract_pages(table.where("page_id < 0")).count() == 0
 
 
+def test_names_of_containers_dont_hide_the_article(spark):
+    made = '<body><nav>Home {0}</nav><div class="content with-sidebar"><article><h1>Title {0}</h1><p>text {0}</p></article><div class="related"><p>more {0}</p></div></div><footer><div class="content">by {0}</div></footer>'
+    plain = '<body><div class="page has-sidebar"><p>plain {0}</p><div class="sidebar">beside {0}</div></div>'
+    rows = [(i, "http://a.example.com", made.format(i)) for i in range(4)] + [(10 + i, "http://b.example.com", plain.format(i)) for i in range(4)]
+    found = {r.page_id: r.text for r in page_text.extract_pages(stored(spark.createDataFrame(rows, "page_id long, url string, html string"))).collect()}
+    assert found[2] == "Title 2\n\ntext 2" and found[12] == "plain 2"
+
+
+def test_template_lines_within_the_article_are_left_out(spark):
+    def page(i):
+        return f"<body><article><h1>Title {i}</h1>" + "".join(f"<p>text {i} {k}</p>" for k in range(i % 4)) + "<h2>Part</h2>" * (i % 2) + f"<p>end {i}</p><p>Write to us</p><div>All rights reserved</div></article>"
+
+    rows = [(i, "http://a.example.com", page(i)) for i in range(12)] + [(20 + i, "http://b.example.com", page(3)) for i in range(5)]
+    rows += [(30 + i, "http://c.example.com", f"<article><ul><li>a{i}<li>b</ul><ul><li>c{i}<li>d</ul><p>e{i}</p></article>") for i in range(2)]
+    found = {r.page_id: r.text for r in page_text.extract_pages(stored(spark.createDataFrame(rows, "page_id long, url string, html string"))).collect()}
+    assert found[2] == "Title 2\n\ntext 2 0\n\ntext 2 1\n\nend 2" and found[5] == "Title 5\n\ntext 5 0\n\nPart\n\nend 5"
+    assert found[22].startswith("Title 3\n\ntext 3 0")  # copies of one page keep their text
+    assert found[31] == "a1\n\nb\n\nc1\n\nd\n\ne1"
+
+
 def test_wrappers_have_groups_options_and_slots():
     one, two = (page_text.page_expression(f"<article><h1>{t}</h1>{p}</article>") for t, p in (("A", "<p>1</p><p>2</p>"), ("B", "<p>3</p><table><tr><td>4</td></tr></table>")))
     joined = page_text.align(one, two)
