@@ -76,6 +76,11 @@ def test_template_lines_within_the_article_are_left_out(spark):
     assert found[31] == "a1\n\nb\n\nc1\n\nd\n\ne1"
 
 
+def test_text_after_a_self_closed_icon_stays():
+    page = '<article><p>one <svg class="share" href="a/b>c"/>two</p><svg viewBox="0 0 1 1"><path d="M0"/><title>icon</title></svg><p>three<svg/></p><p>four</p></article>'
+    assert page_text.main_text(page, None) == "one two\n\nthree\n\nfour"
+
+
 def test_wrappers_have_groups_options_and_slots():
     one, two = (page_text.page_expression(f"<article><h1>{t}</h1>{p}</article>") for t, p in (("A", "<p>1</p><p>2</p>"), ("B", "<p>3</p><table><tr><td>4</td></tr></table>")))
     joined = page_text.align(one, two)
