@@ -23,6 +23,9 @@ LAST_EDGES = 10_000  # so few edges are followed to their end in one task
 
 #: For a pivot's index: which items are near it, and which are so close that they need no turn as pivot.
 Near = Callable[[int], tuple[np.ndarray, np.ndarray]]
+#: From sketches to their comparison; True asks for the one of pivots, whose close items may link: it has a wider
+#: limit, and no item is close but the pivot itself.
+Compare = Callable[[np.ndarray, bool], Near]
 
 
 def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple]:
@@ -86,20 +89,21 @@ def _pivot_groups(size: int, near: Near) -> tuple[np.ndarray, np.ndarray]:
     return parent, pivots
 
 
-def loose_clusters(members: DataFrame, sketches: DataFrame, compare: Callable[[np.ndarray], Near]) -> DataFrame:
+def loose_clusters(members: DataFrame, sketches: DataFrame, compare: Compare) -> DataFrame:
     """(node, cluster) of all nodes that are near another one in some bucket.
 
     ``members`` has (bucket, node), ``sketches`` (node, sketch) with sketches of one size. A large
-    bucket is compared in parts first; then the parts' pivots are compared with each other.
+    bucket is compared in parts first; then the parts' pivots are compared with each other. Two linked
+    items of different parts may each be beside their pivot, so pivots are joined from further apart.
     """
     counts = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = members.join(counts, "bucket").select(
         "bucket", F.ceil(F.col("size") / BUCKET_ROWS).cast("int").alias("parts"), "node")
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(batches: Iterator[pa.RecordBatch], among_pivots: bool) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
         for key, nodes, data, _, _ in groups(batches, 3):
-            parent, pivots = _pivot_groups(len(nodes), compare(data.reshape(len(nodes), -1)))
+            parent, pivots = _pivot_groups(len(nodes), compare(data.reshape(len(nodes), -1), among_pivots))
             told = (parent != np.arange(len(nodes))) | (pivots & (key[1] > 1))
             out.append((np.full(told.sum(), key[0]), np.full(told.sum(), key[1]), nodes[told], nodes[parent[told]], pivots[told]))
             if len(out) == 1000:
@@ -108,14 +112,14 @@ def loose_clusters(members: DataFrame, sketches: DataFrame, compare: Callable[[n
         if out:
             yield _edges(out)
 
-    def passed(rows: DataFrame) -> DataFrame:
+    def passed(rows: DataFrame, among_pivots: bool) -> DataFrame:
         return stored(rows.join(sketches, "node").select("bucket", "parts", "part", "node", "sketch")
                       .repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-                      .mapInArrow(link, "bucket long, parts long, node long, root long, pivot boolean"))
+                      .mapInArrow(lambda batches: link(batches, among_pivots), "bucket long, parts long, node long, root long, pivot boolean"))
 
-    first = passed(shared.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))
+    first = passed(shared.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")), False)
     pivots = first.where("pivot and parts > 1").select("bucket", F.lit(1).alias("parts"), F.lit(0).alias("part"), "node")
-    return components(first.unionByName(passed(pivots)).select("node", "root"))
+    return components(first.unionByName(passed(pivots, True)).select("node", "root"))
 
 
 def _edges(out: list[tuple]) -> pa.RecordBatch:

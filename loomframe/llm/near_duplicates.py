@@ -54,13 +54,16 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return ((np.uint64(32) - length) << np.uint64(MANTISSA_BITS) | mantissa).astype(np.uint16)
 
 
-def _alike(sketches: np.ndarray) -> Near:
-    """Items near a pivot by estimated similarity: 0.9 makes an item close, 0.55 near."""
+def _alike(sketches: np.ndarray, among_pivots: bool = False) -> Near:
+    """Items near a pivot by estimated similarity: 0.9 makes an item close, 0.55 near.
+
+    Pivots are near from 0.45: those of two linked items, each close to its pivot, may have 0.6 in common.
+    """
     matrix = sketches.view(np.uint16)
 
     def near(i: int) -> tuple[np.ndarray, np.ndarray]:
         share = ((matrix == matrix[i]).mean(1) - COLLISION) / (1 - COLLISION)
-        return share >= 0.55, share >= 0.9
+        return share >= (0.45 if among_pivots else 0.55), np.arange(len(matrix)) == i if among_pivots else share >= 0.9
 
     return near
 

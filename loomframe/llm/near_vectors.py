@@ -53,10 +53,12 @@ def dimensions(width: int) -> int:
 
 def _nearby(cosine: float) -> type:
     """Comparison of a bucket's sketches: an angle of half the threshold's makes a vector close, and one
-    and a half times the threshold's makes it near, so that what a close vector links to is near."""
+    and a half times the threshold's makes it near, so that what a close vector links to is near. Pivots
+    are near up to twice the threshold's: each may be half of it away from one of two linked vectors."""
     limit = np.arccos(cosine)
 
-    def compare(sketches: np.ndarray) -> Near:
+    def compare(sketches: np.ndarray, among_pivots: bool = False) -> Near:
+        widest = (2 if among_pivots else 1.5) * limit + 1e-9
         size = dimensions(sketches.shape[1])
         exact = np.ascontiguousarray(sketches[:, :8 * size]).view(float)
         factor = np.ascontiguousarray(sketches[:, 8 * size:8 * size + 8]).view(float)[:, 0]
@@ -66,10 +68,10 @@ def _nearby(cosine: float) -> type:
         def near(i: int) -> tuple[np.ndarray, np.ndarray]:
             query = np.hstack([exact[i] @ _rotation(size, r) for r in range(CODE_ROTATIONS)])
             estimate = signs @ query / (CODE_ROTATIONS * np.sqrt(size)) / factor
-            found = np.flatnonzero(estimate + bound >= np.cos(1.5 * limit))
+            found = np.flatnonzero(estimate + bound >= np.cos(min(widest, np.pi)))
             angle = np.full(len(exact), np.pi)
             angle[found] = np.arccos(np.clip(exact[found] @ exact[i], -1, 1))
-            return angle <= 1.5 * limit, angle <= 0.5 * limit
+            return angle <= widest, np.arange(len(exact)) == i if among_pivots else angle <= 0.5 * limit
 
         return near
 

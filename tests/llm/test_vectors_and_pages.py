@@ -7,7 +7,7 @@ import os
 
 import numpy as np
 
-from loomframe.llm import grouping, near_vectors, page_text
+from loomframe.llm import grouping, near_duplicates, near_vectors, page_text
 from loomframe.llm.storage import stored
 
 
@@ -30,6 +30,15 @@ def test_links_and_components_equal_all_pairs(spark):
     assert near_vectors.near_vectors(table.where("vec_id < 0")).count() == 0
 
 
+def test_pivots_of_linked_items_are_near():
+    angles = np.arccos(0.95) * np.array([0, 0.5, 1.5, 1.99, 2.1])
+    near = near_vectors._nearby(0.95)(near_vectors.encode_vectors(np.column_stack([np.cos(angles), np.sin(angles)] + [0 * angles] * 6)), True)
+    assert near(0)[0].tolist() == [True, True, True, True, False] and near(0)[1].sum() == 1
+    sketches = np.zeros((2, near_duplicates.REGISTERS), np.uint16)
+    sketches[1, near_duplicates.REGISTERS // 2:] = 1
+    assert near_duplicates._alike(sketches.view(np.uint8), True)(0)[0].all()
+
+
 def test_components_follow_long_chains(spark, monkeypatch):
     monkeypatch.setattr(grouping, "LAST_EDGES", 10)
     edges = spark.range(1, 400).selectExpr("id as node", "id - if(id % 100 = 0, 0, 1) as root").where("node <> root")
