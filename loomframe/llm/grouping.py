@@ -93,17 +93,17 @@ def loose_clusters(members: DataFrame, sketches: DataFrame, compare: Compare) ->
     """(node, cluster) of all nodes that are near another one in some bucket.
 
     ``members`` has (bucket, node), ``sketches`` (node, sketch) with sketches of one size. A large
-    bucket is compared in parts first; then the parts' pivots are compared with each other. Two linked
+    bucket is compared in parts first; then blocks of the parts' pivots meet in separate tasks. Two linked
     items of different parts may each be beside their pivot, so pivots are joined from further apart.
     """
     counts = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = members.join(counts, "bucket").select(
         "bucket", F.ceil(F.col("size") / BUCKET_ROWS).cast("int").alias("parts"), "node")
 
-    def link(batches: Iterator[pa.RecordBatch], among_pivots: bool) -> Iterator[pa.RecordBatch]:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
         for key, nodes, data, _, _ in groups(batches, 3):
-            parent, pivots = _pivot_groups(len(nodes), compare(data.reshape(len(nodes), -1), among_pivots))
+            parent, pivots = _pivot_groups(len(nodes), compare(data.reshape(len(nodes), -1), False))
             told = (parent != np.arange(len(nodes))) | (pivots & (key[1] > 1))
             out.append((np.full(told.sum(), key[0]), np.full(told.sum(), key[1]), nodes[told], nodes[parent[told]], pivots[told]))
             if len(out) == 1000:
@@ -112,14 +112,19 @@ def loose_clusters(members: DataFrame, sketches: DataFrame, compare: Compare) ->
         if out:
             yield _edges(out)
 
-    def passed(rows: DataFrame, among_pivots: bool) -> DataFrame:
-        return stored(rows.join(sketches, "node").select("bucket", "parts", "part", "node", "sketch")
-                      .repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-                      .mapInArrow(lambda batches: link(batches, among_pivots), "bucket long, parts long, node long, root long, pivot boolean"))
+    def link_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, nodes, data, _, _ in groups(batches, 3):
+            parent, _ = _pivot_groups(len(nodes), compare(data.reshape(len(nodes), -1), True))
+            told = parent != np.arange(len(nodes))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[told]), pa.array(nodes[parent[told]])], names=["node", "root"])
 
-    first = passed(shared.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")), False)
-    pivots = first.where("pivot and parts > 1").select("bucket", F.lit(1).alias("parts"), F.lit(0).alias("part"), "node")
-    return components(first.unionByName(passed(pivots, True)).select("node", "root"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")
+    first = stored(shared.join(sketches, "node").select("bucket", "parts", part, "node", "sketch")
+                   .repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+                   .mapInArrow(link, "bucket long, parts long, node long, root long, pivot boolean"))
+    pivots = first.where("pivot and parts > 1").join(sketches, "node").select(F.col("bucket").alias("cluster"), "node", "sketch")
+    between = stored(block_pairs(pivots, BUCKET_ROWS).mapInArrow(link_pivots, "node long, root long"))
+    return components(first.select("node", "root").unionByName(between))
 
 
 def _edges(out: list[tuple]) -> pa.RecordBatch:
@@ -127,13 +132,13 @@ def _edges(out: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "parts", "node", "root", "pivot"])
 
 
-def block_pairs(clustered: DataFrame) -> DataFrame:
+def block_pairs(clustered: DataFrame, rows: int = BLOCK_ROWS) -> DataFrame:
     """(cluster, low, high, node, payload, ..., block) with every pair of a cluster's nodes in one cell.
 
     ``clustered`` has (cluster, node, payload, ...). Its nodes are dealt over blocks of about
-    ``BLOCK_ROWS``; a cell holds two blocks, or one with itself. Rows come sorted by cell.
+    ``rows``; a cell holds two blocks, or one with itself. Rows come sorted by cell.
     """
-    counts = clustered.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    counts = clustered.groupBy("cluster").agg(F.ceil(F.count("*") / rows).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64(F.lit("block"), F.col("node")), F.col("blocks")).cast("int")
     return (clustered.join(counts, "cluster").withColumn("block", block)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

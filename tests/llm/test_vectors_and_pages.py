@@ -39,6 +39,21 @@ def test_pivots_of_linked_items_are_near():
     assert near_duplicates._alike(sketches.view(np.uint8), True)(0)[0].all()
 
 
+def test_many_pivots_of_a_bucket_meet_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "BUCKET_ROWS", 8)
+
+    def compare(sketches, among_pivots=False):
+        places = np.ascontiguousarray(sketches).view(">i8")[:, 0]
+        if len(places) > 60:
+            raise ValueError("a task compares too many items at once")
+        return lambda i: (abs(places - places[i]) <= 1, places == places[i])
+
+    nodes = spark.range(200).withColumnRenamed("id", "node")
+    sketches = stored(nodes.selectExpr("node", "unhex(lpad(hex(node), 16, '0')) as sketch"))
+    found = grouping.loose_clusters(nodes.selectExpr("1L as bucket", "node"), sketches, compare).collect()
+    assert len(found) == 200 and len({r.cluster for r in found}) == 1
+
+
 def test_components_follow_long_chains(spark, monkeypatch):
     monkeypatch.setattr(grouping, "LAST_EDGES", 10)
     edges = spark.range(1, 400).selectExpr("id as node", "id - if(id % 100 = 0, 0, 1) as root").where("node <> root")
