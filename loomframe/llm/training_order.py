@@ -41,13 +41,15 @@ def permute(places: np.ndarray, count: int, key: int) -> np.ndarray:
 
 
 def token_sequences(documents: DataFrame, length: int, end_token: int, ranks_path: str | None = None) -> DataFrame:
-    """Fixed-length token sequences of every document: (doc_id, part, n_tokens, tokens).
+    """Fixed-length token sequences of every document: (doc_id, part, n_tokens, token_bytes, tokens).
 
     A document's ids are followed by ``end_token`` and cut every ``length`` ids; its last sequence is
-    filled up with ``end_token``. ``tokens`` holds the ids as two-byte little-endian numbers. A null
-    or empty text gives one sequence with the end alone.
+    filled up with ``end_token``. ``tokens`` holds the ids as little-endian numbers of
+    ``token_bytes`` bytes: two, or four if the vocabulary or ``end_token`` needs them. A null or empty
+    text gives one sequence with the end alone.
     """
     ranks = share_ranks(python_ready(documents), ranks_path)
+    width = 2 if max(end_token, *ranks.value.values()) < 1 << 16 else 4
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,16 +58,16 @@ def token_sequences(documents: DataFrame, length: int, end_token: int, ranks_pat
                 sizes = np.diff(bounds) + 1
                 parts = -(-sizes // length)
                 begins = np.cumsum(parts) - parts
-                out = np.full(int(parts.sum()) * length, end_token, "<u2")
+                out = np.full(int(parts.sum()) * length, end_token, f"<u{width}")
                 out[np.arange(len(ids)) + np.repeat(begins * length - bounds[:-1], sizes - 1)] = ids
                 rows = np.repeat(np.arange(len(sizes)), parts)
                 part = np.arange(len(rows)) - begins[rows]
-                tokens = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer((np.arange(len(rows) + 1) * 2 * length).astype(np.int32)), pa.py_buffer(out)])
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(first + rows)), pa.array(part, pa.int32()), pa.array(np.minimum(length, sizes[rows] - part * length), pa.int32()), tokens],
-                                                 names=["doc_id", "part", "n_tokens", "tokens"])
+                tokens = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer((np.arange(len(rows) + 1) * width * length).astype(np.int32)), pa.py_buffer(out)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(first + rows)), pa.array(part, pa.int32()), pa.array(np.minimum(length, sizes[rows] - part * length), pa.int32()), pa.array(np.full(len(rows), width), pa.int32()), tokens],
+                                                 names=["doc_id", "part", "n_tokens", "token_bytes", "tokens"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(cut, f"doc_id {kind}, part int, n_tokens int, tokens binary")
+    return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(cut, f"doc_id {kind}, part int, n_tokens int, token_bytes int, tokens binary")
 
 
 def write_in_training_order(sequences: DataFrame, path: str, key: int, per_shard: int) -> None:

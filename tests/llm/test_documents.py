@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import itertools
 import math
@@ -162,6 +163,14 @@ def test_training_order_is_a_permutation(spark, documents, tmp_path):
     assert training_order.read_from_slot(spark, str(tmp_path / "order"), 150, 100).count() == len(rows) - 150
 
 
+def test_ids_of_a_large_vocabulary_keep_their_value(spark, tmp_path):
+    ranks = {bytes([b]): 70000 if b == ord("z") else b for b in range(256)}
+    path = tmp_path / "large.tiktoken"
+    path.write_text("".join(f"{base64.b64encode(t).decode()} {r}\n" for t, r in ranks.items()))
+    row = training_order.token_sequences(_table(spark, [(1, "az", "xx")]), 4, 300, str(path)).first()
+    assert row.token_bytes == 4 and [int.from_bytes(row.tokens[i:i + 4], "little") for i in range(0, 16, 4)] == [97, 70000, 300, 300]
+
+
 def test_shards_move_rows_only_to_the_new_one(spark, documents, rows):
     found = sharding.place_documents(documents, sharding.even_tree(24)).collect()
     assert len(found) == len(rows)
