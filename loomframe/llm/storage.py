@@ -26,15 +26,20 @@ def python_ready(df: DataFrame) -> SparkSession:
 
 
 def numbered(df: DataFrame, within: list[str], name: str) -> DataFrame:
-    """``df`` with a gapless number from 0 for the rows of each group in ``within`` (all rows if empty).
+    """``df`` with a gapless number from 0 for the rows of each group in ``within`` (all rows if empty)."""
+    return placed(stored(df.sortWithinPartitions(*within) if within else df), within, name)
 
-    Each task writes its rows sorted by group. A row's number is its place in the file, less the
-    place at which its group begins there, plus the group's rows in earlier files. So no group has
-    to fit in one task; only one count per file and group is ordered.
+
+def placed(table: DataFrame, within: list[str], name: str) -> DataFrame:
+    """A stored table, of which each file is sorted by the groups in ``within``, with a gapless number from 0
+    for the rows of each group, in the order in which they were written.
+
+    A row's number is its place in the file, less the place at which its group begins there, plus the
+    group's rows in earlier files. So no group has to fit in one task; only one count per file and
+    group is ordered.
     """
-    table = stored(df.sortWithinPartitions(*within) if within else df)
-    placed = table.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
-    counts = placed.groupBy("__file", *within).agg(F.min("__row").alias("__first"), F.count("*").alias("__rows"))
+    rows = table.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    counts = rows.groupBy("__file", *within).agg(F.min("__row").alias("__first"), F.count("*").alias("__rows"))
     earlier = Window.partitionBy(*within).orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(
         F.col("__file").alias("__in"), *[F.col(c).alias(f"__of_{c}") for c in within],
@@ -42,7 +47,7 @@ def numbered(df: DataFrame, within: list[str], name: str) -> DataFrame:
     same = F.col("__file") == F.col("__in")
     for c in within:
         same &= F.col(c).eqNullSafe(F.col(f"__of_{c}"))
-    return placed.join(stored(starts), same).select(*df.columns, (F.col("__row") + F.col("__shift")).alias(name))
+    return rows.join(stored(starts), same).select(*table.columns, (F.col("__row") + F.col("__shift")).alias(name))
 
 
 def crc_fold(key: str, folds: int) -> Column:
