@@ -7,12 +7,16 @@ self-loops; all friendship analytics start from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomframe.functions import decade_label, seeded_md5
 from loomframe.operators import graph as G
+from loomframe.operators.reach import members, path_dependencies, place_sources, reach_levels
 from loomframe.operators.relational import top_k_per_group
+from loomframe.session import cut_lineage
 from loomframe.sources import read_table
 
 
@@ -144,37 +148,39 @@ def friend_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("out_degree", F.lit(0)).alias("out_degree")))
 
 
-def _all_user_levels(spark: SparkSession, data_dir: str, sources: DataFrame | None = None) -> DataFrame:
-    f = friendships(spark, data_dir)
-    src = sources if sources is not None else users(spark, data_dir).select(F.col("node_id").alias("s"))
-    return G.multi_source_levels(f, src)
-
-
 def friend_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closeness from distances into each user: users reaching it over their summed distance."""
-    lv = _all_user_levels(spark, data_dir).where(F.col("d") > 0)
-    into = lv.groupBy(F.col("v").alias("node_id")).agg(F.count(F.lit(1)).alias("reached"),
-                                                       F.sum("d").cast("bigint").alias("total_distance"))
     u = users(spark, data_dir).select("node_id")
-    res = u.join(into, "node_id", "left").select(
-        "node_id", F.coalesce("reached", F.lit(0)).cast("bigint").alias("reached"),
-        F.coalesce("total_distance", F.lit(0)).cast("bigint").alias("total_distance"))
-    return res.withColumn("closeness", F.when(F.col("reached") > 0, F.col("reached") / F.col("total_distance"))
-                          .otherwise(F.lit(0.0)))
+    *_, (_, last) = reach_levels(friendships(spark, data_dir), place_sources(u.select("node_id", F.col("node_id").alias("source"))))
+    sums = last.groupBy("node_id").agg(F.sum("reached").alias("reached"), F.sum("total").alias("total_distance"))
+    return u.join(sums, "node_id", "left").select(
+        "node_id", F.coalesce("reached", F.lit(0)).cast("bigint").alias("reached"), F.coalesce("total_distance", F.lit(0)).cast("bigint").alias("total_distance"),
+        F.when(F.col("reached") > 0, F.col("reached") / F.col("total_distance")).otherwise(F.lit(0.0)).alias("closeness"))
 
 
-def _betweenness_sums(spark: SparkSession, data_dir: str, sources: DataFrame) -> DataFrame:
-    f = friendships(spark, data_dir)
-    lv = G.multi_source_levels(f, sources)
-    dep = G.brandes_dependencies(f, lv)
-    return dep.groupBy(F.col("v").alias("node_id")).agg(F.sum("delta").alias("b"))
+def genre_spread_by_hops(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
+    """Users within 0 to ``limit`` friendship hops of each genre's fans: how far a recommendation could spread.
+
+    A user counts at the fewest hops from any fan. The search keeps one bit per genre and user.
+    """
+    n = nodes(spark, data_dir)
+    genres = n.where(F.col("label") == "Genre").select(F.col("node_id").alias("genre_id"), F.col("name").alias("genre"))
+    fans = (edges(spark, data_dir).where(F.col("edge_type") == "INTERESTED_IN").select(F.col("src").alias("node_id"), F.col("dst").alias("source")).distinct()
+            .join(users(spark, data_dir).select("node_id"), "node_id", "left_semi").join(genres.select(F.col("genre_id").alias("source")), "source", "left_semi"))
+    placed = cut_lineage(place_sources(fans))
+    found = [members(state).groupBy("block", "place").agg(F.count(F.lit(1)).alias("users")).withColumn("hops", F.lit(hops))
+             for hops, state in reach_levels(friendships(spark, data_dir), placed, limit)]
+    counts = reduce(DataFrame.unionByName, found).join(placed.select("block", "place", F.col("source").alias("genre_id")).distinct(), ["block", "place"])
+    rows = genres.select("*", F.explode(F.sequence(F.lit(0), F.lit(limit))).alias("hops")).join(counts, ["genre_id", "hops"], "left")
+    so_far = Window.partitionBy("genre_id").orderBy("hops")
+    return rows.select("genre_id", "hops", "genre", F.coalesce("users", F.lit(0)).cast("bigint").alias("users")).withColumn("total", F.sum("users").over(so_far))
 
 
 def friend_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directed, unnormalised betweenness of each user (exact, from every source)."""
     u = users(spark, data_dir).select("node_id")
-    sums = _betweenness_sums(spark, data_dir, u.select(F.col("node_id").alias("s")))
-    return u.join(sums, "node_id", "left").select("node_id", F.coalesce("b", F.lit(0.0)).alias("betweenness"))
+    sums = path_dependencies(friendships(spark, data_dir), u)
+    return u.join(sums, "node_id", "left").select("node_id", F.coalesce("dependency", F.lit(0.0)).alias("betweenness"))
 
 
 def friend_betweenness_sampled(spark: SparkSession, data_dir: str, fraction: float = 0.05, seed: int = 42) -> DataFrame:
@@ -186,14 +192,14 @@ def friend_betweenness_sampled(spark: SparkSession, data_dir: str, fraction: flo
     u = users(spark, data_dir).select("node_id")
     threshold = int(fraction * (1 << 32))
     bucket = F.conv(F.substring(seeded_md5(seed, "node_id"), 1, 8), 16, 10).cast("bigint")
-    sample = u.where(bucket < threshold).select(F.col("node_id").alias("s"))
-    sample = G.cut_lineage(sample)
+    sample = u.where(bucket < threshold)
+    sample = cut_lineage(sample)
     k = sample.count()
     n = u.count()
-    sums = _betweenness_sums(spark, data_dir, sample)
+    sums = path_dependencies(friendships(spark, data_dir), sample)
     scale = (n / k) if k else 0.0
     return u.join(sums, "node_id", "left").select(
-        "node_id", (F.coalesce("b", F.lit(0.0)) * F.lit(scale)).alias("estimate"), F.lit(k).cast("bigint").alias("sources"))
+        "node_id", (F.coalesce("dependency", F.lit(0.0)) * F.lit(scale)).alias("estimate"), F.lit(k).cast("bigint").alias("sources"))
 
 
 def friend_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
