@@ -9,17 +9,19 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from loomframe.operators.relational import top_k
 from loomframe.operators.stats import quantile_columns
+from loomframe.session import ship_package
 from loomframe.sources import read_table
-from loomframe.streaming.sinks import first_deliveries, run_available_now, stream_location, table_stream, write_batch_partition
+from loomframe.streaming.sinks import run_available_now, stream_location, table_stream, write_batch_partition
 
 TABLE = "social_posts"
-URI_BUCKETS = 64  # delivered versions are compared within buckets of uris
 SEARCH_TERMS = ["zelnor", "quirvo", "bastela", "mirafont"]
 FLAT = ["uri", "cid", "text", "created_at", "handle", "display_name", "avatar"]
 
@@ -79,12 +81,8 @@ def post_stream_to_table(spark: SparkSession, data_dir: str, term: str = "zelnor
     base = _run_dir(spark, f"posts_{term}", data_dir)
     table = f"posts_{term}_{os.path.basename(base)}"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        found = flatten_posts(batch).where(mentions(term)).select(*FLAT)
-        fresh = first_deliveries(found, batch_id, os.path.join(base, "versions"), ["uri", "cid"], F.pmod(F.xxhash64("uri"), F.lit(URI_BUCKETS)))
-        append_evolving(fresh, batch_id, "posts", table)
-
-    run_available_now(posts_stream(spark, data_dir), write, os.path.join(base, "checkpoint"))
+    found = flatten_posts(posts_stream(spark, data_dir)).where(mentions(term)).select(*FLAT).dropDuplicates(["uri", "cid"])
+    run_available_now(found, lambda batch, i: append_evolving(batch, i, "posts", table), os.path.join(base, "checkpoint"))
     spark.catalog.refreshTable(f"posts.{table}")
     return spark.table(f"posts.{table}").select(*FLAT)
 
@@ -109,6 +107,47 @@ def post_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("uri", *[F.col(f"_b.{c}").alias(c) for c in [*FLAT[1:], "indexed_at"]], F.col("versions").cast("bigint").alias("versions"))
 
 
+VERSION_COLUMNS = "uri string, version int, cid string, text string, valid_from string, valid_to string, current boolean"
+
+
+class VersionHistory(StatefulProcessor):
+    """Keeps the versions of one post in Spark's state and tells its whole history whenever one arrives."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.versions = handle.getMapState("versions", "cid string", "valid_from string, text string")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        for row in rows:
+            told = (row.indexed_at, row.text)
+            if not self.versions.containsKey((row.cid,)) or told < tuple(self.versions.getValue((row.cid,))):
+                self.versions.updateValue((row.cid,), told)
+        known = sorted((start, cid[0], text) for cid, (start, text) in self.versions.iterator())
+        ends = [start for start, _, _ in known[1:]] + [None]
+        for number, ((start, cid, text), end) in enumerate(zip(known, ends, strict=True), 1):
+            yield Row(uri=key[0], version=number, cid=cid, text=text, valid_from=start, valid_to=end, current=number == len(known))
+
+    def close(self) -> None:
+        pass
+
+
+def post_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version (cid) of each post with the time it was valid, kept up as posts stream in.
+
+    A version counts from its earliest delivery, so late, repeated and reordered deliveries give the same
+    history. Each micro-batch stores the histories of the posts it touches; the latest one of a post holds.
+    """
+    ship_package(spark)
+    base = _run_dir(spark, "posts_history", data_dir)
+    path = os.path.join(base, "histories")
+    # times as text keep their order, and no time zone has a say in them
+    versions = flatten_posts(posts_stream(spark, data_dir)).where("uri is not null and cid is not null").select("uri", "cid", F.coalesce("text", F.lit("")).alias("text"), F.col("indexed_at").cast("string").alias("indexed_at"))
+    histories = versions.groupBy("uri").transformWithState(VersionHistory(), VERSION_COLUMNS, "Update", "None")
+    run_available_now(histories, lambda batch, i: write_batch_partition(batch, i, path), os.path.join(base, "checkpoint"), "update")
+    kept = spark.read.schema(f"{VERSION_COLUMNS}, batch_id long").parquet(path)
+    kept = kept.join(kept.groupBy("uri").agg(F.max("batch_id").alias("batch_id")), ["uri", "batch_id"]).drop("batch_id")
+    return kept.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("valid_from", "valid_to")})
+
+
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_versions(flatten_posts(read_posts(spark, data_dir)))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loomframe.plans import posts as P
 from loomframe.plans import sensors as SN
 from loomframe.streaming import sensors as S
+from loomframe.streaming import sinks
 
 
 def _rows(df, cols):
@@ -47,7 +48,8 @@ def _rearranged(spark, source, target, name, order, files):
         df.withColumn("_part", rank).where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(f"{target}/{name}.parquet")
 
 
-def test_streams_keep_late_records_of_folder_tables(spark, sf_tiny, tmp_path):
+def test_streams_keep_late_records_of_folder_tables(spark, sf_tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FILES_PER_BATCH", 1)
     target = str(tmp_path)
     _rearranged(spark, sf_tiny, target, "sensor_messages", "msg_ts", 3)
     _rearranged(spark, sf_tiny, target, "social_posts", "indexed_at", 3)
@@ -64,6 +66,27 @@ def test_streams_keep_late_records_of_folder_tables(spark, sf_tiny, tmp_path):
     assert _rows(P.post_current_upsert(spark, target), ["uri", "cid", "versions"]) == _rows(current, ["uri", "cid", "versions"])
 
 
+def _histories(rows) -> set:
+    """(uri, version, cid, text, valid_from, valid_to, current) of deliveries (uri, cid, indexed_at, text)."""
+    first: dict[tuple, tuple] = {}
+    for uri, cid, at, text in rows:
+        first[uri, cid] = min(first.get((uri, cid), (at, text)), (at, text))
+    posts: dict[str, list] = {}
+    for (uri, cid), (at, text) in first.items():
+        posts.setdefault(uri, []).append((at, cid, text))
+    return {(uri, i + 1, cid, text, at, versions[i + 1][0] if i + 1 < len(versions) else None, i + 1 == len(versions))
+            for uri, found in posts.items() for versions in [sorted(found)] for i, (at, cid, text) in enumerate(versions)}
+
+
+def test_post_histories_whatever_the_order_of_delivery(spark, sf_tiny, tmp_path, monkeypatch):
+    wanted = _histories(tuple(r) for r in P.flatten_posts(P.read_posts(spark, sf_tiny)).select("uri", "cid", "indexed_at", "text").collect())
+    monkeypatch.setattr(sinks, "FILES_PER_BATCH", 1)
+    _rearranged(spark, sf_tiny, str(tmp_path), "social_posts", "indexed_at", 3)
+    for _ in range(2):  # the second run finds nothing new
+        found = [tuple(r) for r in P.post_version_history(spark, str(tmp_path)).collect()]
+        assert set(found) == wanted and len(found) == len(wanted)
+
+
 def test_reject_reasons_follow_check_order(spark):
     # made-up records for the test: envelopes, bare lines and broken values
     rows = [
