@@ -100,6 +100,25 @@ def test_template_lines_within_the_article_are_left_out(spark):
     assert found[31] == "a1\n\nb\n\nc1\n\nd\n\ne1"
 
 
+def test_headings_that_a_host_repeats_stay(spark):
+    made = "<body><article><h1>Cake {0}</h1><h2>Ingredients</h2><p>flour {0}</p><h2>Method</h2><p>bake {0}</p><p>Write to us</p></article></body>"
+    rows = spark.createDataFrame([(i, "http://a.example.com", made.format(i)) for i in range(100)], "page_id long, url string, html string")
+    for tasks in (1, 2):  # the split over tasks doesn't matter
+        found = {r.page_id: r.text for r in page_text.extract_pages(stored(rows.coalesce(tasks))).collect()}
+        assert all(found[i] == f"Cake {i}\n\nIngredients\n\nflour {i}\n\nMethod\n\nbake {i}" for i in range(100))
+
+
+def test_wrappers_of_varied_hosts_stay_small():
+    tags = ["<p>{}</p>", "<ul><li>{}</li></ul>", "<h2>{}</h2>", "<table><tr><td>{}</td></tr></table>", "<blockquote>{}</blockquote>"]
+    wrapper = None
+    for i in range(1000):  # made-up pages, each built in a way of its own
+        body = "".join(tags[i // 5 ** k % 5].format(f"text {i} {k}") for k in range(6))
+        page = 1, page_text.page_expression(f"<article><h1>title {i}</h1>{body}<div>Write to us</div></article>")
+        wrapper = page_text.merge_wrappers(wrapper, page) if wrapper else page
+    assert wrapper[0] == 1000 and len(wrapper[1]) < 600
+    assert [x for x, pages in wrapper[1] if pages == 1000][:2] == ["<article*>", "<h1>"]
+
+
 def test_text_after_a_self_closed_icon_stays():
     page = '<article><p>one <svg class="share" href="a/b>c"/>two</p><svg viewBox="0 0 1 1"><path d="M0"/><title>icon</title></svg><p>three<svg/></p><p>four</p></article>'
     assert page_text.main_text(page, None) == "one two\n\nthree\n\nfour"
@@ -108,7 +127,7 @@ def test_text_after_a_self_closed_icon_stays():
 def test_wrappers_have_groups_options_and_slots():
     one, two = (page_text.page_expression(f"<article><h1>{t}</h1>{p}</article>") for t, p in (("A", "<p>1</p><p>2</p>"), ("B", "<p>3</p><table><tr><td>4</td></tr></table>")))
     joined = page_text.align(one, two)
-    assert [("+", "<p>", "#", "</p>"), False] in joined and ["<table>", True] in joined and ["#", False] in joined
+    assert [("+", "<p>", "#", "</p>"), 2] in joined and ["<table>", 1] in joined and ["#", 2] in joined
     assert json.loads(json.dumps(joined))
 
 
