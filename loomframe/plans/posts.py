@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from loomframe.operators.relational import top_k
 from loomframe.operators.stats import quantile_columns
-from loomframe.session import ship_package
 from loomframe.sources import read_table
 from loomframe.streaming.sinks import run_available_now, stream_location, table_stream, write_batch_partition
 
@@ -110,24 +109,29 @@ def post_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 VERSION_COLUMNS = "uri string, version int, cid string, text string, valid_from string, valid_to string, current boolean"
 
 
-class VersionHistory(StatefulProcessor):
-    """Keeps the versions of one post in Spark's state and tells its whole history whenever one arrives."""
+def version_history() -> StatefulProcessor:
+    """The state of :func:`post_version_history`. Its class travels with the query, since the process that
+    starts it beside Spark's driver may not find this package."""
+    class VersionHistory(StatefulProcessor):
+        """Keeps the versions of one post in Spark's state and tells its whole history whenever one arrives."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.versions = handle.getMapState("versions", "cid string", "valid_from string, text string")
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.versions = handle.getMapState("versions", "cid string", "valid_from string, text string")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        for row in rows:
-            told = (row.indexed_at, row.text)
-            if not self.versions.containsKey((row.cid,)) or told < tuple(self.versions.getValue((row.cid,))):
-                self.versions.updateValue((row.cid,), told)
-        known = sorted((start, cid[0], text) for cid, (start, text) in self.versions.iterator())
-        ends = [start for start, _, _ in known[1:]] + [None]
-        for number, ((start, cid, text), end) in enumerate(zip(known, ends, strict=True), 1):
-            yield Row(uri=key[0], version=number, cid=cid, text=text, valid_from=start, valid_to=end, current=number == len(known))
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+            for row in rows:
+                told = (row.indexed_at, row.text)
+                if not self.versions.containsKey((row.cid,)) or told < tuple(self.versions.getValue((row.cid,))):
+                    self.versions.updateValue((row.cid,), told)
+            known = sorted((start, cid[0], text) for cid, (start, text) in self.versions.iterator())
+            ends = [start for start, _, _ in known[1:]] + [None]
+            for number, ((start, cid, text), end) in enumerate(zip(known, ends, strict=True), 1):
+                yield Row(uri=key[0], version=number, cid=cid, text=text, valid_from=start, valid_to=end, current=number == len(known))
 
-    def close(self) -> None:
-        pass
+        def close(self) -> None:
+            pass
+
+    return VersionHistory()
 
 
 def post_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,12 +140,11 @@ def post_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     A version counts from its earliest delivery, so late, repeated and reordered deliveries give the same
     history. Each micro-batch stores the histories of the posts it touches; the latest one of a post holds.
     """
-    ship_package(spark)
     base = _run_dir(spark, "posts_history", data_dir)
     path = os.path.join(base, "histories")
     # times as text keep their order, and no time zone has a say in them
     versions = flatten_posts(posts_stream(spark, data_dir)).where("uri is not null and cid is not null").select("uri", "cid", F.coalesce("text", F.lit("")).alias("text"), F.col("indexed_at").cast("string").alias("indexed_at"))
-    histories = versions.groupBy("uri").transformWithState(VersionHistory(), VERSION_COLUMNS, "Update", "None")
+    histories = versions.groupBy("uri").transformWithState(version_history(), VERSION_COLUMNS, "Update", "None")
     run_available_now(histories, lambda batch, i: write_batch_partition(batch, i, path), os.path.join(base, "checkpoint"), "update")
     kept = spark.read.schema(f"{VERSION_COLUMNS}, batch_id long").parquet(path)
     kept = kept.join(kept.groupBy("uri").agg(F.max("batch_id").alias("batch_id")), ["uri", "batch_id"]).drop("batch_id")
