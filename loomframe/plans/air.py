@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomframe.functions import nan_to_null
@@ -350,26 +351,47 @@ def regression_errors(pred: DataFrame, y: str = "no2", p: str = "prediction") ->
     return mse, math.sqrt(mse), float(r["mae"]), r2
 
 
-def epsilon_svr_line(train: DataFrame, x: str, y: str, epsilon: float, iterations: int = 120,
-                     reg: float = 1e-4) -> tuple[float, float]:
-    """Linear epsilon-insensitive regression in primal form by full-batch subgradient descent.
+def epsilon_svr_line(train: DataFrame, x: str, y: str, epsilon: float, rounds: int = 60,
+                     reg: float = 1e-4, smoothing: float = 0.02) -> tuple[float, float]:
+    """Linear epsilon-insensitive regression: (slope, intercept) in original units.
 
-    x is standardised with training moments; each iteration is one aggregation of the
-    subgradient over all rows. Returns (slope, intercept) in original units.
+    Errors within ``epsilon`` cost nothing, larger ones their excess, with the corner rounded off over a
+    width. Newton steps minimise the mean cost (x standardised) for a wide corner first, then for narrower
+    ones down to ``smoothing``. Each round takes one aggregation for slope and curvature and one that tries
+    all step lengths. Raises RuntimeError if the fit hasn't settled after ``rounds`` rounds.
     """
     m = train.agg(F.avg(x).alias("m"), F.stddev_pop(x).alias("s"), F.avg(y).alias("my"), F.stddev_pop(y).alias("sy")).first()
+    if m["m"] is None:
+        raise ValueError("no rows to fit a line to")
     sx = m["s"] or 1.0
-    data = cut_lineage(train.select(((F.col(x) - m["m"]) / sx).alias("z"), F.col(y).alias("t")))
-    w, b = 0.0, float(m["my"])
-    step0 = max(float(m["sy"] or 1.0), 1.0)
-    for it in range(1, iterations + 1):
-        res = F.col("t") - (F.lit(w) * F.col("z") + F.lit(b))
-        g = F.when(res > epsilon, F.lit(-1.0)).when(res < -epsilon, F.lit(1.0)).otherwise(F.lit(0.0))
-        r = data.agg(F.avg(g * F.col("z")).alias("gw"), F.avg(g).alias("gb")).first()
-        lr = step0 / math.sqrt(it)
-        w -= lr * (r["gw"] + reg * w)
-        b -= lr * r["gb"]
-    return w / sx, b - w * m["m"] / sx
+    data = cut_lineage(train.select(((F.col(x) - m["m"]) / sx).alias("z"), F.col(y).cast("double").alias("t")))
+    w, b, width = 0.0, float(m["my"]), max(float(m["sy"]), smoothing)
+
+    def excess(w: float, b: float) -> tuple[Column, Column]:
+        error = F.lit(w) * F.col("z") + F.lit(b) - F.col("t")
+        return F.signum(error), F.greatest(F.abs(error) - epsilon, F.lit(0.0))
+
+    for _ in range(rounds):
+        sign, over = excess(w, b)
+        pull, bend = sign * F.least(over / width, F.lit(1.0)), F.when((over > 0) & (over < width), 1 / width).otherwise(0.0)
+        g = data.agg(F.avg(pull * F.col("z")), F.avg(pull), F.avg(bend * F.col("z") * F.col("z")), F.avg(bend * F.col("z")), F.avg(bend)).first()
+        slope = np.array([g[0] + reg * w, g[1]])
+        if np.abs(slope).max() < 1e-7:
+            if width <= smoothing:
+                return w / sx, b - w * m["m"] / sx
+            width = max(width / 8, smoothing)
+            continue
+        # where no error lies in a corner the cost is flat; the added curvature keeps such a step short
+        curve = np.array([[g[2] + reg, g[3]], [g[3], g[4]]]) + np.eye(2) * (0.01 * np.abs(slope).max() / width)
+        step = -np.linalg.solve(curve, slope)
+        tries = [0.0] + [2.0**-i for i in range(-3, 20)]
+        costs = []
+        for length in tries:
+            _, over = excess(w + length * step[0], b + length * step[1])
+            costs.append(F.avg(F.when(over < width, over * over / (2 * width)).otherwise(over - width / 2)) + reg / 2 * (w + length * step[0])**2)
+        best = tries[int(np.argmin(list(data.agg(*costs).first())))]
+        w, b = float(w + best * step[0]), float(b + best * step[1])
+    raise RuntimeError(f"the regression has not settled after {rounds} rounds")
 
 
 def air_nonlinear_fits(spark: SparkSession, data_dir: str) -> DataFrame:

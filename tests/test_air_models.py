@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
+import pytest
 
 from loomframe.operators.anomaly import grow_tree, isolation_flags, path_lengths
 from loomframe.plans import air
@@ -41,3 +44,38 @@ def test_path_lengths_follow_each_row_down():
             at, depth = (nodes.left if value < nodes.split[at] else nodes.right)[at], depth + 1
         expected.append(depth)  # every leaf holds one point
     assert path_lengths(x, nodes).tolist() == expected
+
+
+def test_support_vector_line_is_optimal(spark):
+    rng = np.random.default_rng(5)
+    x = rng.uniform(0, 50, 40).round(1)
+    y = 3 + 0.8 * x + rng.normal(0, 2, 40) + np.where(np.arange(40) % 9 == 0, 60, 0)
+    rows = spark.createDataFrame(pd.DataFrame({"x": x, "y": y}))
+    slope, intercept = air.epsilon_svr_line(rows, "x", "y", 1.0, reg=0.0)
+
+    def cost(a, b):
+        return np.maximum(np.abs(y - a * x - b) - 1.0, 0).mean()
+
+    # without rounded corners, some best line passes two points at a distance of exactly epsilon
+    best = min(cost(a, y[i] + s - a * x[i]) for i, j in itertools.combinations(range(40), 2) if x[i] != x[j]
+               for s in (-1, 1) for t in (-1, 1) for a in [(y[j] + t - y[i] - s) / (x[j] - x[i])])
+    assert best - 1e-9 <= cost(slope, intercept) <= best + 0.02
+    with pytest.raises(RuntimeError, match="not settled"):
+        air.epsilon_svr_line(rows, "x", "y", 1.0, rounds=2)
+
+
+def test_nonlinear_fits_laws(spark, sf_small):
+    fits = {r.model: r for r in air.air_nonlinear_fits(spark, sf_small).collect()}
+    assert set(fits) == {f"poly_{d}" for d in range(2, 7)} | {"tree_1", "tree_3", "tree_10", "svr"}
+    rows = pd.DataFrame([(r.reading_ts.hour % 2, r.no, r.no2) for r in air.hourly_series(spark, sf_small).where("no IS NOT NULL AND no2 IS NOT NULL").collect()], columns=["odd", "no", "no2"])
+    train, test = rows[rows.odd == 0], rows[rows.odd == 1]
+    for degree in range(1, 7):
+        errors = np.polyval(np.polyfit(train.no, train.no2, degree), test.no) - test.no2
+        if degree == 1:
+            assert fits["poly_2"].mse <= 1.05 * (errors**2).mean()
+        else:
+            assert np.isclose(fits[f"poly_{degree}"].mse, (errors**2).mean(), rtol=1e-4)
+            assert np.isclose(fits[f"poly_{degree}"].mae, errors.abs().mean(), rtol=1e-4)
+    for r in fits.values():
+        assert np.isclose(r.rmse, r.mse**0.5) and np.isclose(r.r2, 1 - r.mse / test.no2.var(ddof=0))
+    assert fits["tree_3"].mse <= fits["tree_1"].mse
