@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from loomframe.plans import social_graph
+import math
+
+from loomframe.plans import embeddings, social_graph
 
 
 def _plan(df) -> str:
@@ -18,3 +20,17 @@ def test_paths_to_books_are_not_shuffled(spark, tmp_path):
     last = next(line for line in _plan(paths).splitlines() if "Join" in line)
     assert "genre_id" in last and "slice" in last
     assert sorted(map(tuple, paths.collect())) == [(u, n, "crime", b, t) for u, n in ((1, "ann"), (2, "bob")) for b, t in ((4, "M"), (5, "N"))]
+
+
+def test_similar_vectors_are_found_without_a_row_for_each_pair(spark, tmp_path):
+    rows = [(i, [float(i % 3), 1.0, float(i % 2)]) for i in range(60)] + [(60, [0.0, 0.0, 0.0]), (61, None)]
+    spark.createDataFrame([(i, v, 0) for i, v in rows], "vec_id long, embedding array<float>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = embeddings.embedding_cosine_top_k(spark, str(tmp_path), block_rows=16)
+    assert "Join" not in _plan(found)
+    some = {i: v for i, v in rows if v and any(v)}
+
+    def cosine(a, b):
+        return round(sum(x * y for x, y in zip(a, b, strict=True)) / math.hypot(*a) / math.hypot(*b), 12)
+
+    expected = {(q, n + 1, i) for q in range(0, 60, 10) for n, i in enumerate(sorted(some.keys() - {q}, key=lambda i: (-cosine(some[q], some[i]), i))[:5])}
+    assert {(r.query_id, r.rank, r.vec_id) for r in found.collect()} == expected
