@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from loomframe.operators import text as T
 from loomframe.plans import embeddings, social_graph
 
 
@@ -34,3 +35,14 @@ def test_similar_vectors_are_found_without_a_row_for_each_pair(spark, tmp_path):
 
     expected = {(q, n + 1, i) for q in range(0, 60, 10) for n, i in enumerate(sorted(some.keys() - {q}, key=lambda i: (-cosine(some[q], some[i]), i))[:5])}
     assert {(r.query_id, r.rank, r.vec_id) for r in found.collect()} == expected
+
+
+def test_rotations_are_scored_without_a_row_for_each_pair_of_characters(spark):
+    plain = "the cat sat on the mat, the dog ate the hat — naïve 😀 the end"
+    model = T.bigram_counts(spark.createDataFrame([(plain,)], "text string"))
+    assert {r.bigram: r["count"] for r in model.collect()} == {b: sum(plain[i:i + 2] == b for i in range(len(plain))) for b in {plain[i:i + 2] for i in range(len(plain) - 1)}}
+    texts = spark.createDataFrame([(0, plain), (1, "12 34"), (2, "x"), (3, None)], "doc_id long, text string")
+    turned = texts.unionByName(texts.where("doc_id = 0").selectExpr("10L AS doc_id", "text").withColumn("text", T.rotate_letters("text", 7)))
+    found = T.recover_rotation(turned, model)
+    assert "Generate" not in _plan(found)
+    assert {r.doc_id: r.found_shift for r in found.collect()} == {0: 0, 1: 0, 10: 7}
