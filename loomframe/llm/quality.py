@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,11 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomframe.llm.storage import crc_fold, hashed_share, python_ready, stored
+from loomframe.llm.storage import crc_fold, python_ready, stored
 from loomframe.llm.textarrays import NOT_SPACE, blocks, span_hashes, word_spans
+from loomframe.operators.ordering import global_rank, grouped_rank
 from loomframe.sources.tables import read_table
 
 THRESHOLD = 0.3
+GROUP = 512  # labelled documents that are compared with each other
+RIDGE = 1e-3  # holds the strengths back where the classes part cleanly
 
 #: Kinds of bytes whose shares are features.
 _KINDS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n", ".,;:'\"-()?", "!", "#$%&*+/<=>@[\\]^_`{|}~"]
@@ -58,23 +61,66 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(strength + np.log(THRESHOLD / (1 - THRESHOLD)), -30, 30)))
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, steps: int = 400, pairs: int = 20000) -> QualityModel:
-    """Learn strengths from pairs of a good and a poor document: the logistic loss on the difference of
-    their features. The cut is the quantile of strengths that leaves as many below as there are poor ones."""
-    mean, scale = features.mean(0), features.std(0) + 0.05
-    x = (features - mean) / scale
-    rng = np.random.default_rng(5)
-    above, below = np.flatnonzero(good), np.flatnonzero(~good)
-    weights = np.zeros(x.shape[1])
-    if len(above) and len(below):
-        difference = x[rng.choice(above, pairs)] - x[rng.choice(below, pairs)]
-        for _ in range(steps):
-            pull = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-            weights += 0.5 * (difference.T @ pull / pairs - 1e-3 * weights)
-    strengths = np.sort(x @ weights)
-    poor = len(below)
-    low, high = strengths[max(poor - 1, 0)], strengths[min(poor, len(strengths) - 1)]
-    return QualityModel(mean, scale, weights, float(low + high) / 2 if poor else float(low) - 2)
+def _total(table: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum of ``part`` over all batches of ``table``; each task sends one array to the driver."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [part(batch) for batch in batches if batch.num_rows]
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array([np.sum(parts, axis=0)], pa.list_(pa.float64()))], names=["sums"])
+
+    return np.sum([row.sums for row in table.mapInArrow(add, "sums array<double>").collect()], axis=0)
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, FEATURES).astype(float)
+
+
+def preference_groups(labelled: DataFrame, good: int, poor: int) -> DataFrame:
+    """(good, poor): features of documents that are compared with each other, about ``GROUP`` of them in a row.
+
+    Every document of ``labelled`` (doc_id, features, good) is in a group. Those of the smaller class are in as
+    many groups as it takes for each group to have some of both.
+    """
+    groups = -(-(good + poor) // GROUP)
+    times = min(groups, -(-8 * groups // min(good, poor)))
+    ranked = grouped_rank(labelled, ["good"], [F.xxhash64("doc_id"), "doc_id"], "place")
+    copies = F.when(F.col("good") == F.lit(good <= poor), times).otherwise(1)
+    dealt = ranked.select("good", "features", F.explode(F.sequence(F.col("place") * copies, F.col("place") * copies + copies - 1)).alias("turn"))
+    sides = [F.flatten(F.collect_list(F.when(F.col("good") == F.lit(side), F.col("features")))).alias(name) for name, side in (("good", True), ("poor", False))]
+    return dealt.groupBy((F.col("turn") % groups).alias("group")).agg(*sides).select("good", "poor")
+
+
+def fit_preferences(groups: DataFrame, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Strengths of the features from all pairs of a good and a poor document of a group: Newton's method on the
+    logistic loss of their differences. Every step reads all groups."""
+    def part(batch: pa.RecordBatch) -> np.ndarray:
+        sums = np.zeros(2 + FEATURES + FEATURES**2)
+        for i in range(batch.num_rows):
+            above, below = ((_matrix(batch.column(side).slice(i, 1)) - mean) / scale for side in (0, 1))
+            lead = (above @ weights)[:, None] - below @ weights
+            pull = np.exp(-np.logaddexp(0, lead))
+            bend = pull * (1 - pull)
+            cross = above.T @ bend @ below
+            slope = pull.sum(1) @ above - pull.sum(0) @ below
+            curve = (above.T * bend.sum(1)) @ above + (below.T * bend.sum(0)) @ below - cross - cross.T
+            sums += np.concatenate([[lead.size, np.logaddexp(0, -lead).sum()], slope, curve.ravel()])
+        return sums
+
+    weights, step, least = np.zeros(FEATURES), np.zeros(FEATURES), np.inf
+    for _ in range(100):
+        pairs, loss, *rest = _total(groups, part)
+        loss = loss / pairs + RIDGE / 2 * weights @ weights
+        if loss > least + 1e-12:  # too far
+            step = step / 2
+            weights = weights - step
+        else:
+            least = loss
+            slope = np.array(rest[:FEATURES]) / pairs - RIDGE * weights
+            step = np.linalg.solve(np.reshape(rest[FEATURES:], (FEATURES, FEATURES)) / pairs + RIDGE * np.eye(FEATURES), slope)
+            weights = weights + step
+        if np.abs(step).max() < 1e-6:
+            return weights
+    raise RuntimeError("the quality model did not settle")
 
 
 def document_features(documents: DataFrame) -> DataFrame:
@@ -90,18 +136,30 @@ def document_features(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(features, f"doc_id {kind}, features array<float>")
 
 
-def train_quality_model(features: DataFrame, labels: DataFrame, most_labels: int = 20000) -> QualityModel | None:
-    """Fit on about ``most_labels`` of the rows of ``labels`` (doc_id, quality) that have features.
+def train_quality_model(features: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """Fit on all rows of ``labels`` (doc_id, quality) that have features.
 
-    Null labels are left out; None if no labelled document is left.
+    Null labels are left out; None if no labelled document is left. The cut is the quantile of strengths that
+    leaves as many labelled documents below as there are poor ones.
     """
-    labels = labels.where(F.col("quality").isNotNull()).select("doc_id", "quality")
-    sample = labels.where(hashed_share("doc_id", most_labels / max(labels.count(), 1)))
-    rows = features.join(sample, "doc_id").select("features", "quality").toArrow()
-    if not len(rows):
+    python_ready(features)
+    labels = labels.where(F.col("quality").isNotNull()).select("doc_id", (F.col("quality") > 0).alias("good"))
+    labelled = stored(features.join(labels, "doc_id").select("doc_id", "features", "good"))
+    rows, good = labelled.agg(F.count("*"), F.count_if("good")).first()
+    if not rows:
         return None
-    matrix = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
-    return fit_preferences(matrix.astype(float), rows["quality"].to_numpy() > 0)
+    poor = rows - good
+    mean = _total(labelled, lambda batch: _matrix(batch.column(1)).sum(0)) / rows
+    scale = np.sqrt(_total(labelled, lambda batch: ((_matrix(batch.column(1)) - mean) ** 2).sum(0)) / rows) + 0.05
+    weights = fit_preferences(stored(preference_groups(labelled, good, poor)), mean, scale) if good and poor else np.zeros(FEATURES)
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array((_matrix(batch.column(1)) - mean) / scale @ weights)], names=["strength"])
+
+    ranked = global_rank(labelled.mapInArrow(strengths, "strength double"), ["strength"], "place")
+    ends = [r.strength for r in ranked.where(F.col("place").isin(max(poor, 1), min(poor + 1, rows))).collect()]
+    return QualityModel(mean, scale, weights, (min(ends) + max(ends)) / 2 if poor else min(ends) - 2)
 
 
 def score_quality(features: DataFrame, model: QualityModel | None) -> DataFrame:

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from loomframe.llm import byte_bpe, decontamination, language_id, language_model, near_duplicates, quality, sharding, training_order
 from loomframe.llm.storage import stored
@@ -234,3 +235,13 @@ def test_empty_tables_give_empty_results(spark, empty, tmp_path):
         quality.score_quality(features, quality.train_quality_model(features, labels)), quality.keep_good(empty, None)]
     assert [r.count() for r in results] == [0] * len(results)
     training_order.write_in_training_order(training_order.token_sequences(empty, 64, 50256), str(tmp_path / "none"), 1, 10)
+
+
+def test_quality_is_learned_from_every_label(spark):
+    numbers = spark.range(30000).select(F.col("id").alias("doc_id"), (F.col("id") % 1000 == 0).alias("good"), F.transform(
+        F.sequence(F.lit(1), F.lit(quality.FEATURES)), lambda i: (F.pmod(F.xxhash64("id", i), F.lit(9973)) / 9973).cast("float")).alias("features"))
+    labelled = stored(numbers)
+    groups = quality.preference_groups(labelled, 30, 29970).select(F.size("good"), F.size("poor")).collect()
+    assert all(good and poor for good, poor in groups) and sum(poor for _, poor in groups) == 29970 * quality.FEATURES
+    model = quality.train_quality_model(labelled.drop("good"), labelled.select("doc_id", F.col("good").cast("int").alias("quality")))
+    assert quality.score_quality(labelled.select("doc_id", "features"), model).where("predicted = 1").count() == 30
