@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import numpy as np
 import pytest
 
-from loomframe.operators.density import dbscan
+from loomframe.operators.density import connected_min_labels, dbscan
 
 
 def all_pairs_clusters(points, eps, min_samples):
@@ -67,3 +70,14 @@ def test_one_place_may_hold_most_points(spark):
 
 def test_no_points(spark):
     assert dbscan(spark.createDataFrame([], "id long, x double, y double"), "id", "x", "y", 0.5, 3).count() == 0
+
+
+def test_a_long_chain_gets_one_label(spark):
+    """Its many rounds must not make the plans of later ones larger."""
+    nodes = spark.range(3000).selectExpr("id as n")
+    labels = connected_min_labels(spark.range(2999).selectExpr("id as a", "id + 1 as b"), nodes)
+    assert labels.count() == 3000 and labels.where("label <> 0").isEmpty()
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        labels.explain(mode="cost")
+    assert "KiB" in plan.getvalue() and "E+" not in plan.getvalue()
