@@ -163,7 +163,8 @@ def components(edges: DataFrame) -> DataFrame:
         moves.append(move)
         ends = edges.join(move, "a").select("b", F.col("to").alias("low")).join(move.select(F.col("a").alias("b"), F.col("to").alias("high")), "b")
         edges = stored(ends.where("low <> high").select(F.least("low", "high").alias("a"), F.greatest("low", "high").alias("b")).distinct())
-    moves.append(stored(edges.coalesce(1).mapInArrow(_follow, "a long, to long")))
+    kind = edges.schema["a"].dataType.simpleString()
+    moves.append(stored(edges.coalesce(1).mapInArrow(_follow, f"a {kind}, to {kind}")))
     found = moves[0].select(F.col("a").alias("node"), F.col("to").alias("cluster"))
     for move in moves[1:]:
         found = found.join(move, F.col("cluster") == F.col("a"), "left").select("node", F.coalesce("to", "cluster").alias("cluster"))
@@ -172,15 +173,17 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every node of a few edges, one node that stands for all it is connected with."""
-    parent: dict[int, int] = {}
+    parent: dict = {}
 
-    def top(x: int) -> int:
+    def top(x):
         while parent.setdefault(x, x) != x:
             parent[x] = x = parent[parent[x]]
         return x
 
+    kind = pa.int64()
     for batch in batches:
+        kind = batch.column(0).type
         for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             parent[top(a)] = top(b)
-    nodes = list(parent)
-    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([top(x) for x in nodes], pa.int64())], names=["a", "to"])
+    if nodes := list(parent):
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, kind), pa.array([top(x) for x in nodes], kind)], names=["a", "to"])

@@ -4,9 +4,8 @@ Points fall into square cells whose diagonal is just under eps, so all points of
 neighbours. A cell with min_samples points is full: its points are core points of one cluster,
 and no pair within it is ever written. Only the few points of the other cells are compared one
 by one, and whether two full cells touch is decided on boxes that are split until it is clear.
-Work and output thus grow with the number of points, however many lie at one place. Core points
-are connected with min-label propagation plus pointer jumping (labels converge to the smallest
-id of each component in a logarithmic number of rounds).
+Work and output thus grow with the number of points, however many lie at one place. Connected core
+points are merged round by round, so the number of rounds is logarithmic.
 """
 
 from __future__ import annotations
@@ -17,10 +16,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomframe.llm.grouping import components
+from loomframe.llm.storage import python_ready
 from loomframe.operators.ordering import global_rank
 from loomframe.session import cut_lineage
 
-MAX_ROUNDS = 200
 REACH = range(-2, 3)  # cells up to two away can hold points within eps
 SPLIT_BITS = 2        # every round splits the sides of a box in four
 FINEST_BITS = 50      # boxes of this size hold points that are equal but for rounding
@@ -71,21 +71,15 @@ def touching_cells(full: DataFrame, side: float, eps: float) -> DataFrame:
 
 
 def connected_min_labels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Component label (smallest node id) of every node, given undirected edges (a, b)."""
-    labels = cut_lineage(nodes.select(F.col("n"), F.col("n").alias("label")))
-    both = cut_lineage(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    for _ in range(MAX_ROUNDS):
-        pulled = (both.join(labels.select(F.col("n").alias("b"), F.col("label").alias("lb")), "b")
-                  .groupBy(F.col("a").alias("n")).agg(F.min("lb").alias("lb")))
-        step = labels.join(pulled, "n", "left").select("n", F.least("label", F.coalesce("lb", "label")).alias("label"))
-        jumped = (step.join(step.select(F.col("n").alias("label"), F.col("label").alias("l2")), "label", "left")
-                  .select("n", F.least("label", F.coalesce("l2", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if not changed:
-            return labels
-    raise RuntimeError("label propagation did not converge within the round limit")
+    """Component label (smallest node id) of every node, given undirected edges (a, b).
+
+    The graph shrinks by a constant share a round, so a long chain takes few rounds too.
+    """
+    python_ready(edges)
+    ends = components(edges.select(F.col("a").alias("node"), F.col("b").alias("root")))
+    least = ends.groupBy("cluster").agg(F.min("node").alias("label"))
+    labels = ends.join(least, "cluster").select(F.col("node").alias("n"), "label")
+    return cut_lineage(nodes.select("n").join(labels, "n", "left").select("n", F.coalesce("label", "n").alias("label")))
 
 
 def dbscan(points: DataFrame, key: str, x: str, y: str, eps: float, min_samples: int) -> DataFrame:

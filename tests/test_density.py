@@ -81,3 +81,18 @@ def test_a_long_chain_gets_one_label(spark):
     with contextlib.redirect_stdout(plan):
         labels.explain(mode="cost")
     assert "KiB" in plan.getvalue() and "E+" not in plan.getvalue()
+
+
+def test_a_long_chain_takes_few_jobs(spark):
+    """Each job keeps plans and code in the driver's memory."""
+    spark.sparkContext.setJobGroup("chain", "a chain of 3,000 nodes")
+    labels = connected_min_labels(spark.range(2999).selectExpr("id as a", "id + 1 as b"), spark.range(3000).selectExpr("id as n"))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("chain")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert labels.count() == 3000 and len(jobs) < 30
+
+
+def test_labels_of_names(spark):
+    edges = spark.createDataFrame([("b", "c"), ("c", "a"), ("x", "y")], "a string, b string")
+    nodes = spark.createDataFrame([(n,) for n in "abcxyz"], "n string")
+    assert {r.n: r.label for r in connected_min_labels(edges, nodes).collect()} == dict(zip("abcxyz", "aaaxxz"))
