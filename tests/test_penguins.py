@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from loomframe.operators import models as M
 from loomframe.plans import penguins as P
 
 MEASURES = P.MEASURES
@@ -131,3 +132,11 @@ def test_score_batch_laws(spark, sf_small, raw, clean):
     assert all(1 / 3 <= r.probability <= 1 for r in scored)
     assert sum(r.predicted_species == truth[r.sample_id] for r in scored) / len(scored) >= 0.9
     assert all(r.predicted_species is None and r.reason == "incomplete" for r in rows if r.sample_id not in truth)
+
+
+def test_knn_among_very_many_close_points(spark):
+    """Pairs of all points within one unit would be 800 million rows."""
+    test = spark.range(10_000).selectExpr("id", "id % 40 * 1e-3D as x")
+    train = spark.range(80_000).selectExpr("id", "id % 40 * 1e-3D as x", "if(id % 40 < 20, 'low', 'high') as kind")
+    found = M.knn_predict(train, test, ["x"], "kind", "id", 5).collect()
+    assert len(found) == 10_000 and all(r.predicted == ("low" if r.id % 40 < 20 else "high") for r in found)
