@@ -327,12 +327,14 @@ def air_line_raster(spark: SparkSession, data_dir: str, width: int = 1500, heigh
     seg = (pts.withColumn("x1", F.lead("x").over(w)).withColumn("y1", F.lead("yy").over(w))
            .where(F.col("x1").isNotNull())
            .withColumn("steps", F.greatest(F.ceil(F.abs(F.col("x1") - F.col("x"))), F.ceil(F.abs(F.col("y1") - F.col("yy"))), F.lit(1))))
-    walk = seg.select("station", "series", "reading_ts", "x", "yy", "x1", "y1", "steps",
-                      F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("steps").cast("bigint"))).alias("i"))
-    frac = F.col("i") / F.col("steps")
-    pix = walk.select("series", "station", "reading_ts",
-                      F.round(F.col("x") + (F.col("x1") - F.col("x")) * frac).cast("int").alias("px"),
-                      F.round(F.col("yy") + (F.col("y1") - F.col("yy")) * frac).cast("int").alias("py")).distinct()
+    walk = seg.select("series", "x", "yy", "x1", "y1", "steps", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("steps").cast("bigint"))).alias("i"))
+
+    def pixel(i: Column) -> list[Column]:
+        return [F.round(F.col(a) + (F.col(b) - F.col(a)) * (i / F.col("steps"))).cast("int") for a, b in (("x", "x1"), ("yy", "y1"))]
+
+    # a walk never turns back, so a pixel that it meets again is that of the step before
+    (px, py), (last_px, last_py) = pixel(F.col("i")), pixel(F.col("i") - 1)
+    pix = walk.where((F.col("i") == 0) | (px != last_px) | (py != last_py)).select("series", px.alias("px"), py.alias("py"))
     return pix.groupBy("series", "px", "py").agg(F.count(F.lit(1)).alias("segments"))
 
 

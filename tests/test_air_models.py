@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import itertools
+import math
 
 import numpy as np
 import pandas as pd
@@ -79,3 +82,22 @@ def test_nonlinear_fits_laws(spark, sf_small):
     for r in fits.values():
         assert np.isclose(r.rmse, r.mse**0.5) and np.isclose(r.r2, 1 - r.mse / test.no2.var(ddof=0))
     assert fits["tree_3"].mse <= fits["tree_1"].mse
+
+
+def test_line_raster_counts_each_segment_once_a_pixel(spark, sf_small):
+    """Pixels are only counted: grouping them by segment would need memory for every pixel of every line."""
+    found = air.air_line_raster(spark, sf_small, 60, 40)
+    series = pd.DataFrame([r.asDict() for r in air.hourly_series(spark, sf_small).select("station", "reading_ts", "no", "no2").collect()])
+    lines = series.melt(["station", "reading_ts"], ["no", "no2"], "series", "y").dropna(subset="y").sort_values("reading_ts")
+    t = (lines.reading_ts - lines.reading_ts.min()).dt.total_seconds()
+    lines["x"], lines["y"] = t / t.max() * 59, (lines.y - lines.y.min()) / (lines.y.max() - lines.y.min()) * 39
+    total = 0
+    for _, g in lines.groupby(["station", "series"]):
+        for x, y, x1, y1 in zip(g.x, g.y, g.x[1:], g.y[1:], strict=False):
+            steps = max(math.ceil(abs(x1 - x)), math.ceil(abs(y1 - y)), 1)
+            total += len({(math.floor(x + (x1 - x) * i / steps + 0.5), math.floor(y + (y1 - y) * i / steps + 0.5)) for i in range(steps + 1)})
+    assert abs(sum(r.segments for r in found.collect()) - total) <= total // 1000  # a sum may round to the other side
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        found.explain()
+    assert not [line for line in plan.getvalue().splitlines() if "Aggregate" in line and "px#" in line and "station#" in line]
