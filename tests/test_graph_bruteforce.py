@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import deque
 
 import pandas as pd
 import pytest
 
+from loomframe.operators import reach
 from loomframe.plans import social_graph as sg
 
 
@@ -80,6 +82,21 @@ def test_betweenness_exact(spark, sf_small, graph):
         assert got[u] == pytest.approx(expect[u], rel=1e-9, abs=1e-9)
 
 
+def test_dependencies_over_many_blocks(spark, monkeypatch):
+    for name, size in (("PART", 16), ("LANES", 8), ("EDGES", 5)):
+        monkeypatch.setattr(reach, name, size)
+    rng = random.Random(3)
+    pairs = sorted({(a, b) for a, b in ((rng.randrange(60), rng.randrange(60)) for _ in range(150)) if a != b})
+    adj = {}
+    for a, b in pairs:
+        adj.setdefault(a, []).append(b)
+    sources = list(range(0, 66, 3))  # some have no edge
+    expect = _betweenness(range(66), adj, sources)
+    found = reach.path_dependencies(spark.createDataFrame(pairs, "src long, dst long"), spark.createDataFrame([(s,) for s in sources], "node_id long"))
+    got = {r.node_id: r.dependency for r in found.collect()}
+    assert all(got.get(v, 0.0) == pytest.approx(expect[v], rel=1e-9, abs=1e-9) for v in expect)
+
+
 def test_betweenness_sampled(spark, sf_small, graph):
     users, adj = graph
     sample = [u for u in users if int(hashlib.md5(f"42:{u}".encode()).hexdigest()[:8], 16) < 0.05 * (1 << 32)]
