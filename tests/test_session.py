@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from loomframe.session import cut_lineage
+from loomframe.session import cut_lineage, dealt_by
 
 
 def test_size_estimates_do_not_grow_with_the_rounds(spark, capsys):
@@ -15,3 +15,12 @@ def test_size_estimates_do_not_grow_with_the_rounds(spark, capsys):
     table.explain(mode="cost")
     sizes = re.findall(r"sizeInBytes=([\d.E+]+) (\w+)", capsys.readouterr().out)
     assert sizes and all(unit in ("B", "KiB") and float(size) < 1024 for size, unit in sizes)
+
+
+def test_joins_on_dealt_tables_shuffle_one_side(spark, capsys):
+    table = dealt_by(spark.range(1000).selectExpr("id % 50 as key", "id"), "key")
+    joined = spark.range(50).withColumnRenamed("id", "key").hint("merge").join(table, "key")
+    assert joined.count() == 1000
+    joined.explain()
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
+    table.unpersist()
