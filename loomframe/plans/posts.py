post_version_history: fewer calls on the state per post

Symptom: Keeping the histories took far more processor time than the few versions of a post explain.
Evidence: Nearly all task time was in the stateful step. Each delivery made two or three calls from Python to the state store, and the versions were then read back; repeated deliveries also wrote the whole history again.
Fix: A post's versions are read from the state once per batch, only changed versions are stored, and a history is told again only if it changed. The layout of the stored state is the same, so running streams go on.
Effect: at 1 GB of input CPU 1768 -> 1594 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 9003 -> 6938 s, shuffle 3.95 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 57 -> 50 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1826 -> 1413 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -113,17 +113,24 @@ def version_history() -> StatefulProcessor:
     """The state of :func:`post_version_history`. Its class travels with the query, since the process that
     starts it beside Spark's driver may not find this package."""
     class VersionHistory(StatefulProcessor):
-        """Keeps the versions of one post in Spark's state and tells its whole history whenever one arrives."""
+        """Keeps the versions of one post in Spark's state and tells its whole history whenever it changes."""
 
         def init(self, handle: StatefulProcessorHandle) -> None:
             self.versions = handle.getMapState("versions", "cid string", "valid_from string, text string")
 
         def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+            # each call on the state goes to another process: one reads the versions, and one stores each that changed
+            before = {cid[0]: tuple(told) for cid, told in self.versions.iterator()}
+            found = dict(before)
             for row in rows:
                 told = (row.indexed_at, row.text)
-                if not self.versions.containsKey((row.cid,)) or told < tuple(self.versions.getValue((row.cid,))):
-                    self.versions.updateValue((row.cid,), told)
-            known = sorted((start, cid[0], text) for cid, (start, text) in self.versions.iterator())
+                found[row.cid] = min(found.get(row.cid, told), told)
+            changed = {cid: told for cid, told in found.items() if before.get(cid) != told}
+            if not changed:
+                return
+            for cid, told in changed.items():
+                self.versions.updateValue((cid,), told)
+            known = sorted((start, cid, text) for cid, (start, text) in found.items())
             ends = [start for start, _, _ in known[1:]] + [None]
             for number, ((start, cid, text), end) in enumerate(zip(known, ends, strict=True), 1):
                 yield Row(uri=key[0], version=number, cid=cid, text=text, valid_from=start, valid_to=end, current=number == len(known))
@@ -138,7 +145,7 @@ def post_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version (cid) of each post with the time it was valid, kept up as posts stream in.
 
     A version counts from its earliest delivery, so late, repeated and reordered deliveries give the same
-    history. Each micro-batch stores the histories of the posts it touches; the latest one of a post holds.
+    history. Each micro-batch stores the histories of the posts it changes; the latest one of a post holds.
     """
     base = _run_dir(spark, "posts_history", data_dir)
     path = os.path.join(base, "histories")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Window
+from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
 from loomframe.plans import posts as P
@@ -87,6 +87,38 @@ def test_post_histories_whatever_the_order_of_delivery(spark, sf_tiny, tmp_path,
         assert set(found) == wanted and len(found) == len(wanted)
 
 
+class _State(dict):
+    """A map state that counts what is asked of it."""
+
+    calls = 0
+
+    def _counted(self, value):
+        self.calls += 1
+        return value
+
+    def containsKey(self, key):
+        return self._counted(key in self)
+
+    def getValue(self, key):
+        return self._counted(self[key])
+
+    def updateValue(self, key, value):
+        self[self._counted(key)] = value
+
+    def iterator(self):
+        return self._counted(iter(list(self.items())))
+
+
+def test_repeated_deliveries_leave_the_state_alone():
+    history, state = P.version_history(), _State()
+    history.versions = state
+    # made-up deliveries of one post
+    rows = [Row(cid=c, indexed_at=at, text=t) for c, at, t in [("b", "3", "y"), ("a", "2", "x"), ("a", "1", "z"), ("a", "1", "w"), ("b", "4", "")]]
+    told = [(r.version, r.cid, r.text, r.valid_from, r.valid_to, r.current) for r in history.handleInputRows(("u",), iter(rows), None)]
+    assert told == [(1, "a", "w", "1", "3", False), (2, "b", "y", "3", None, True)] and state.calls == 3
+    assert not list(history.handleInputRows(("u",), iter(rows), None)) and state.calls == 4
+
+
 def test_reject_reasons_follow_check_order(spark):
     # made-up records for the test: envelopes, bare lines and broken values
     rows = [
